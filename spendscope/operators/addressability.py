@@ -30,6 +30,11 @@ from spendscope.operators.prepare import set_aside_condition, with_fiscal_year
 ZERO = F.lit(0).cast("decimal(28,2)")
 
 
+def total_dollars(c: str | Column) -> Column:
+    """Sum of dollar amounts or of dollar subtotals, typed decimal(28,2) either way."""
+    return F.sum(c).cast("decimal(28,2)")
+
+
 def _dollars(name: str = "dollars") -> Column:
     return F.sum("dollars_obligated").alias(name)
 
@@ -151,7 +156,7 @@ def _spend_of(keys: DataFrame, market: DataFrame, group: list[str], on: list[str
     else:
         agg = joined.groupBy()
     return agg.agg(
-        F.coalesce(F.sum("dollars"), ZERO).alias("addressable_dollars"),
+        F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
@@ -178,7 +183,7 @@ def addressable_spend(
         ).eqNullSafe(F.col("m.naics_code"))
         joined = k.join(m, on, "inner").select("m.dollars", "m.rows")
         total = joined.groupBy().agg(
-            F.coalesce(F.sum("dollars"), ZERO).alias("addressable_dollars"),
+            F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         )
     else:
@@ -316,7 +321,7 @@ def addressable_by_contract(
     return (
         keys.join(market, COMBO, "inner")
         .groupBy("contract_name")
-        .agg(F.sum("dollars").alias("obligations"), F.sum("rows").cast("bigint").alias("rows"))
+        .agg(total_dollars("dollars").alias("obligations"), F.sum("rows").cast("bigint").alias("rows"))
     )
 
 
@@ -362,15 +367,15 @@ def reconcile_footprint_totals(actions: DataFrame, training_year: int = 2015) ->
         .agg(_dollars())
     )
     totals = own.groupBy("contract_name").agg(
-        F.coalesce(F.sum("dollars"), ZERO).alias("contract_total"),
+        F.coalesce(total_dollars("dollars"), ZERO).alias("contract_total"),
         F.coalesce(
-            F.sum(F.when(F.col("product_or_service_code").isNotNull() & F.col("naics_code").isNotNull(), F.col("dollars"))),
+            total_dollars(F.when(F.col("product_or_service_code").isNotNull() & F.col("naics_code").isNotNull(), F.col("dollars"))),
             ZERO,
         ).alias("footprint_total"),
     )
     market = combo_market(actions, training_year)
     fp = own.where(has_combo()).select("contract_name", *COMBO)
-    on_market = fp.join(market, COMBO, "inner").groupBy("contract_name").agg(F.sum("dollars").alias("market_total"))
+    on_market = fp.join(market, COMBO, "inner").groupBy("contract_name").agg(total_dollars("dollars").alias("market_total"))
     return totals.join(on_market, "contract_name", "left").select(
         "contract_name",
         "contract_total",
@@ -438,9 +443,9 @@ def addressable_market_union(actions: DataFrame, training_year: int = 2015, test
     joined = market.join(union_fp, COMBO, "left")
     hit = F.col("addressable").isNotNull()
     return joined.groupBy().agg(
-        F.coalesce(F.sum(F.when(hit, F.col("dollars"))), ZERO).alias("addressable_dollars"),
+        F.coalesce(total_dollars(F.when(hit, F.col("dollars"))), ZERO).alias("addressable_dollars"),
         F.coalesce(F.sum(F.when(hit, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("dollars"), ZERO).alias("total_dollars"),
+        F.coalesce(total_dollars("dollars"), ZERO).alias("total_dollars"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
     )
 

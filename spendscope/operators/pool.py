@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import COMBO, PROFILES, add_key, defaulted_flags, has_combo, in_fiscal_year, profile_rows
-from spendscope.operators.addressability import ZERO, bic_condition, footprint
+from spendscope.operators.addressability import ZERO, bic_condition, footprint, total_dollars
 
 VEHICLE = "official_bic_contract"
 PROFILE_NAMES = ["size", "women", "veteran"]
@@ -92,7 +92,7 @@ def pool_value_report(priced: DataFrame) -> DataFrame:
         F.countDistinct(*COMBO).alias("footprint_combos"),
         F.count(F.lit(1)).alias("pool_keys"),
         F.count_if(F.col("rows") > 0).alias("priced_keys"),
-        F.sum("dollars").alias("pool_dollars"),
+        total_dollars("dollars").alias("pool_dollars"),
     )
 
 

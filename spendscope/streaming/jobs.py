@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscope import schema
 from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year, in_fiscal_years
-from spendscope.operators.addressability import ZERO
+from spendscope.operators.addressability import ZERO, total_dollars
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
 from spendscope.streaming.sinks import latest_rows, read_batches, write_batch
@@ -205,7 +205,7 @@ def stream_addressable_spend(
             .groupBy("contract_name")
             .agg(
                 F.count(F.lit(1)).alias("footprint_combos"),
-                F.coalesce(F.sum("dollars"), ZERO).alias("addressable_dollars"),
+                F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
                 F.sum("rows").cast("bigint").alias("rows"),
             )
         )
