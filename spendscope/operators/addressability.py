@@ -25,14 +25,9 @@ from spendscope.functions import (
     in_fiscal_year,
     profile_rows,
 )
+from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.operators.prepare import set_aside_condition, with_fiscal_year
 
-ZERO = F.lit(0).cast("decimal(28,2)")
-
-
-def total_dollars(c: str | Column) -> Column:
-    """Sum of dollar amounts or of dollar subtotals, typed decimal(28,2) either way."""
-    return F.sum(c).cast("decimal(28,2)")
 
 
 def _dollars(name: str = "dollars") -> Column:
@@ -156,7 +151,7 @@ def _spend_of(keys: DataFrame, market: DataFrame, group: list[str], on: list[str
     else:
         agg = joined.groupBy()
     return agg.agg(
-        F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
+        F.coalesce(total_dollars("dollars"), zero_dollars()).alias("addressable_dollars"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
@@ -183,7 +178,7 @@ def addressable_spend(
         ).eqNullSafe(F.col("m.naics_code"))
         joined = k.join(m, on, "inner").select("m.dollars", "m.rows")
         total = joined.groupBy().agg(
-            F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
+            F.coalesce(total_dollars("dollars"), zero_dollars()).alias("addressable_dollars"),
             F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         )
     else:
@@ -268,7 +263,7 @@ def addressable_spend_all(
     return base.join(spend, vehicle_col, "left").select(
         vehicle_col,
         F.coalesce("footprint_combos", F.lit(0)).cast("bigint").alias("footprint_combos"),
-        F.coalesce("addressable_dollars", ZERO).alias("addressable_dollars"),
+        F.coalesce("addressable_dollars", zero_dollars()).alias("addressable_dollars"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
 
@@ -304,7 +299,7 @@ def addressable_spend_all_profiles(
         "size",
         "women",
         "veteran",
-        F.coalesce("addressable_dollars", ZERO).alias("addressable_dollars"),
+        F.coalesce("addressable_dollars", zero_dollars()).alias("addressable_dollars"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
 
@@ -337,7 +332,7 @@ def addressable_spend_report(
         F.count_if(in_fiscal_year(testing_year)).alias("testing_rows"),
         F.coalesce(
             F.sum(F.when(in_fiscal_year(training_year) & (F.col("contract_name") == vehicle), F.col("dollars_obligated"))),
-            ZERO,
+            zero_dollars(),
         ).alias("contract_total"),
     )
     combos = footprint(actions, training_year, vehicle=vehicle).groupBy().agg(
@@ -367,10 +362,10 @@ def reconcile_footprint_totals(actions: DataFrame, training_year: int = 2015) ->
         .agg(_dollars())
     )
     totals = own.groupBy("contract_name").agg(
-        F.coalesce(total_dollars("dollars"), ZERO).alias("contract_total"),
+        F.coalesce(total_dollars("dollars"), zero_dollars()).alias("contract_total"),
         F.coalesce(
             total_dollars(F.when(F.col("product_or_service_code").isNotNull() & F.col("naics_code").isNotNull(), F.col("dollars"))),
-            ZERO,
+            zero_dollars(),
         ).alias("footprint_total"),
     )
     market = combo_market(actions, training_year)
@@ -381,7 +376,7 @@ def reconcile_footprint_totals(actions: DataFrame, training_year: int = 2015) ->
         "contract_total",
         "footprint_total",
         (F.col("contract_total") - F.col("footprint_total")).cast("decimal(28,2)").alias("null_code_dollars"),
-        F.coalesce("market_total", ZERO).alias("market_total"),
+        F.coalesce("market_total", zero_dollars()).alias("market_total"),
     )
 
 
@@ -416,8 +411,8 @@ def addressable_spend_backtest(actions: DataFrame, first_year: int = 2012, last_
             "contract_name",
             F.col("testing_year").cast("int").alias("testing_year"),
             F.col("footprint_combos").cast("bigint").alias("footprint_combos"),
-            F.coalesce("addressable_dollars", ZERO).alias("addressable_dollars"),
-            F.coalesce("vehicle_dollars", ZERO).alias("vehicle_dollars"),
+            F.coalesce("addressable_dollars", zero_dollars()).alias("addressable_dollars"),
+            F.coalesce("vehicle_dollars", zero_dollars()).alias("vehicle_dollars"),
         )
     )
 
@@ -443,9 +438,9 @@ def addressable_market_union(actions: DataFrame, training_year: int = 2015, test
     joined = market.join(union_fp, COMBO, "left")
     hit = F.col("addressable").isNotNull()
     return joined.groupBy().agg(
-        F.coalesce(total_dollars(F.when(hit, F.col("dollars"))), ZERO).alias("addressable_dollars"),
+        F.coalesce(total_dollars(F.when(hit, F.col("dollars"))), zero_dollars()).alias("addressable_dollars"),
         F.coalesce(F.sum(F.when(hit, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(total_dollars("dollars"), ZERO).alias("total_dollars"),
+        F.coalesce(total_dollars("dollars"), zero_dollars()).alias("total_dollars"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
     )
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import COMBO, PROFILES, add_key, defaulted_flags, has_combo, in_fiscal_year, profile_rows
-from spendscope.operators.addressability import ZERO, bic_condition, footprint, total_dollars
+from spendscope.functions.money import total_dollars, zero_dollars
+from spendscope.operators.addressability import bic_condition, footprint
 
 VEHICLE = "official_bic_contract"
 PROFILE_NAMES = ["size", "women", "veteran"]
@@ -81,7 +82,7 @@ def pool_values(actions: DataFrame, training_year: int = 2015, testing_year: int
         *COMBO,
         *PROFILE_NAMES,
         "add_key",
-        F.coalesce("dollars", ZERO).alias("dollars"),
+        F.coalesce("dollars", zero_dollars()).alias("dollars"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
 

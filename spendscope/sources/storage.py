@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder (``spark.checkpoint.dir``).
+    """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
     Also makes it the checkpoint folder of the context, so that
     ``DataFrame.checkpoint()`` writes there.
@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError(
             "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"

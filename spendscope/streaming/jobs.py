@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendscope import schema
 from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year, in_fiscal_years
-from spendscope.operators.addressability import ZERO, total_dollars
+from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
 from spendscope.streaming.sinks import latest_rows, read_batches, write_batch
@@ -115,7 +115,7 @@ def stream_combo_market_totals(
         .agg(
             F.sum("dollars_obligated").alias("market_dollars"),
             F.count(F.lit(1)).alias("market_rows"),
-            F.coalesce(F.sum(F.when(small, F.col("dollars_obligated"))), ZERO).alias("small_dollars"),
+            F.coalesce(F.sum(F.when(small, F.col("dollars_obligated"))), zero_dollars()).alias("small_dollars"),
             F.count_if(small).alias("small_rows"),
         )
     )
@@ -205,7 +205,7 @@ def stream_addressable_spend(
             .groupBy("contract_name")
             .agg(
                 F.count(F.lit(1)).alias("footprint_combos"),
-                F.coalesce(total_dollars("dollars"), ZERO).alias("addressable_dollars"),
+                F.coalesce(total_dollars("dollars"), zero_dollars()).alias("addressable_dollars"),
                 F.sum("rows").cast("bigint").alias("rows"),
             )
         )
