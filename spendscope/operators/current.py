@@ -65,4 +65,6 @@ def merge_current_actions(incoming: DataFrame, table_path: str, buckets: int = 6
             .partitionBy(BUCKET)
             .parquet(table_path)
         )
+    # Drop the session's cached file listing of the rewritten buckets.
+    spark.catalog.refreshByPath(table_path)
     return spark.read.parquet(table_path).select(*ACTION_COLUMNS)
