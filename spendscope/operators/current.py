@@ -4,14 +4,16 @@ An action is (agency_id, piid, modification_number). Its current version has
 the greatest ``last_modified_ts``, ties broken by the greatest ``record_id``;
 re-delivered copies are identical, so they collapse to one row.
 
-The reduction is a grouped ``max_by`` rather than a ranking window: Spark
-aggregates partially before the shuffle and keeps one candidate per action
-and task, instead of sorting every version of every action.
+Versions of one action are few, so the reduction is one shuffle by action
+key and one sort within it (a ranking window). A grouped ``max_by`` over the
+whole row would need sort-based aggregation on both sides of the shuffle,
+because its buffer holds variable-length strings; it measured about 1.5x
+slower, and its map-side combine saves little when actions have few versions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,9 +26,14 @@ BUCKET = "bucket"
 def current_actions(actions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per action: its version with the greatest (last_modified_ts, record_id)."""
     columns = ACTION_COLUMNS if columns is None else columns
-    rest = [c for c in columns if c not in ACTION_KEY]
-    newest = F.max_by(F.struct(*rest), F.struct("last_modified_ts", "record_id")).alias("v")
-    return actions.groupBy(*ACTION_KEY).agg(newest).select(*ACTION_KEY, "v.*").select(*columns)
+    newest_first = Window.partitionBy(*ACTION_KEY).orderBy(
+        F.col("last_modified_ts").desc(), F.col("record_id").desc()
+    )
+    return (
+        actions.withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .select(*columns)
+    )
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -34,7 +41,17 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*ACTION_KEY), F.lit(buckets)).cast("int"))
 
 
-def merge_current_actions(incoming: DataFrame, table_path: str, buckets: int = 64) -> DataFrame:
+def _by_bucket(df: DataFrame, buckets: int, files_per_bucket: int) -> DataFrame:
+    """One shuffle partition per (bucket, slice) of the action key."""
+    if files_per_bucket <= 1:
+        return df.repartition(buckets, BUCKET)
+    part = F.pmod(F.xxhash64(*ACTION_KEY, F.lit(1)), F.lit(files_per_bucket))
+    return df.repartition(buckets * files_per_bucket, BUCKET, part)
+
+
+def merge_current_actions(
+    incoming: DataFrame, table_path: str, buckets: int = 16, files_per_bucket: int = 1
+) -> DataFrame:
     """Upsert ``incoming`` versions into the current-actions table at ``table_path``.
 
     The table is partitioned by a hash bucket of the action key. Only buckets
@@ -52,13 +69,13 @@ def merge_current_actions(incoming: DataFrame, table_path: str, buckets: int = 6
     except AnalysisException:
         stored = None
     if stored is None:
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        _by_bucket(fresh, buckets, files_per_bucket).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
     else:
         shared_dir(spark)
         touched = fresh.select(BUCKET).distinct()
         old = stored.join(touched, BUCKET, "left_semi").select(*ACTION_COLUMNS, BUCKET)
         merged = with_bucket(current_actions(old.unionByName(fresh.select(*ACTION_COLUMNS, BUCKET))), buckets)
-        merged = merged.checkpoint(eager=True)
+        merged = _by_bucket(merged, buckets, files_per_bucket).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

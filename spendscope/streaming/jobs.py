@@ -44,12 +44,29 @@ def feed(
     return reader.parquet(source_dir)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The jobs keep one state row per key forever (no watermark), e.g. one per
+    action ever delivered; RocksDB holds that state on local disk with
+    incremental checkpoints instead of in executor heap.
+    """
+    chosen = spark.conf.get(STATE_STORE, None)
+    if not chosen or chosen.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE)
+
+
 def _run(
     stream: DataFrame,
     out_dir: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "update",
 ) -> None:
+    use_rocksdb_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
