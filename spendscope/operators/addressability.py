@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions import (
     COMBO,
+    fiscal_year,
     PROFILE,
     add_key,
     defaulted_flags,
@@ -26,7 +27,8 @@ from spendscope.functions import (
     profile_rows,
 )
 from spendscope.functions.money import total_dollars, zero_dollars
-from spendscope.operators.prepare import set_aside_condition, with_fiscal_year
+from spendscope.operators.prepare import set_aside_condition
+from spendscope.sources.storage import shared_dir
 
 
 
@@ -74,6 +76,66 @@ def combo_market(
     return actions.where(cond).groupBy(*COMBO, *(by or [])).agg(_dollars(), _rows())
 
 
+def vehicle_pair_base(
+    actions: DataFrame,
+    years: list[int],
+    vehicle_col: str = "contract_name",
+    materialize: bool = True,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Dollars and rows per (fiscal_year, vehicle, psc, naics) of the given years, in one scan.
+
+    NULL vehicles and NULL codes are groups of their own, so the table holds
+    the whole market as well as every vehicle's footprint. ``extra`` adds
+    grouping columns, such as the defaulted supplier profile. Jobs that need
+    both derive them from this one aggregate; with ``materialize`` it is
+    checkpointed to the shared folder, so each branch reads the small
+    aggregate instead of scanning the action table again.
+    """
+    cond = F.lit(False)
+    for year in years:
+        cond = cond | in_fiscal_year(year)
+    keys = [c.alias(name) for name, c in (extra or {}).items()]
+    base = (
+        actions.where(cond)
+        .groupBy(fiscal_year().alias("fiscal_year"), vehicle_col, *COMBO, *keys)
+        .agg(_dollars(), _rows())
+    )
+    if materialize:
+        shared_dir(actions.sparkSession)
+        base = base.checkpoint(eager=True)
+    return base
+
+
+def _base_footprint(base: DataFrame, year: int, vehicle_col: str) -> DataFrame:
+    return (
+        base.where((F.col("fiscal_year") == year) & F.col(vehicle_col).isNotNull() & has_combo())
+        .select(vehicle_col, *COMBO)
+        .distinct()
+    )
+
+
+def _base_market(base: DataFrame, year: int, by: list[str] | None = None, with_null_codes: bool = False) -> DataFrame:
+    cond = F.col("fiscal_year") == year
+    if not with_null_codes:
+        cond = cond & has_combo()
+    return (
+        base.where(cond)
+        .groupBy(*COMBO, *(by or []))
+        .agg(total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows"))
+    )
+
+
+def profile_columns() -> dict[str, Column]:
+    """The defaulted supplier profile as (size, women, veteran)."""
+    flags = defaulted_flags()
+    return {
+        "size": flags["co_bus_size_determination_code"],
+        "women": flags["women_owned_flag"],
+        "veteran": flags["veteran_owned_flag"],
+    }
+
+
 def addressability_matrix(
     actions: DataFrame,
     vehicle: str,
@@ -253,14 +315,17 @@ def addressable_spend_all(
 
     ``vehicles`` (one ``vehicle_col`` column) lists the vehicles to report,
     also those without actions; by default every vehicle with a footprint.
-    Vehicles overlap, so the rows must not be added into a market total.
+    Each footprint pair is left-joined to the market of its pair once, so the
+    pair count and the spend come out of one aggregation. Vehicles overlap,
+    so the rows must not be added into a market total.
     """
-    fp = footprint(actions, training_year, vehicle_col=vehicle_col)
-    market = combo_market(actions, testing_year)
-    sizes = fp.groupBy(vehicle_col).agg(F.count(F.lit(1)).alias("footprint_combos"))
-    spend = _spend_of(fp, market, [vehicle_col])
-    base = sizes if vehicles is None else vehicles.select(vehicle_col).distinct().join(sizes, vehicle_col, "left")
-    return base.join(spend, vehicle_col, "left").select(
+    base = vehicle_pair_base(actions, [training_year, testing_year], vehicle_col)
+    fp = _base_footprint(base, training_year, vehicle_col)
+    market = _base_market(base, testing_year)
+    per_vehicle = _footprint_spend(fp, market, [vehicle_col])
+    if vehicles is not None:
+        per_vehicle = vehicles.select(vehicle_col).distinct().join(per_vehicle, vehicle_col, "left")
+    return per_vehicle.select(
         vehicle_col,
         F.coalesce("footprint_combos", F.lit(0)).cast("bigint").alias("footprint_combos"),
         F.coalesce("addressable_dollars", zero_dollars()).alias("addressable_dollars"),
@@ -268,6 +333,19 @@ def addressable_spend_all(
     )
 
 
+def _footprint_spend(fp: DataFrame, market: DataFrame, group: list[str], on: list[str] = COMBO) -> DataFrame:
+    """Per ``group``: footprint pairs, and the market dollars and rows on them (0 if none)."""
+    return (
+        fp.join(market, on, "left")
+        .groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("footprint_combos"),
+            F.coalesce(total_dollars("dollars"), zero_dollars()).alias("addressable_dollars"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        )
+    )
+
+
 def addressable_spend_all_profiles(
     actions: DataFrame,
     training_year: int = 2015,
@@ -275,25 +353,15 @@ def addressable_spend_all_profiles(
 ) -> DataFrame:
     """Addressable spend of every vehicle under each of the eight defaulted profiles.
 
-    The market is aggregated once by pair and defaulted profile; each vehicle
-    gets its eight profile rows from a fixed literal array, zero-filled.
+    One base aggregate by (year, vehicle, pair, defaulted profile) gives both
+    the footprints and the market by profile; each vehicle gets its eight
+    profile rows from a fixed literal array, zero-filled.
     """
-    fp = footprint(actions, training_year)
-    flags = defaulted_flags()
-    market = (
-        actions.where(in_fiscal_year(testing_year) & has_combo())
-        .select(
-            *COMBO,
-            "dollars_obligated",
-            flags["co_bus_size_determination_code"].alias("size"),
-            flags["women_owned_flag"].alias("women"),
-            flags["veteran_owned_flag"].alias("veteran"),
-        )
-        .groupBy(*COMBO, "size", "women", "veteran")
-        .agg(_dollars(), _rows())
-    )
-    spend = _spend_of(fp, market, ["contract_name", "size", "women", "veteran"])
+    base = vehicle_pair_base(actions, [training_year, testing_year], extra=profile_columns())
+    fp = _base_footprint(base, training_year, "contract_name")
+    market = _base_market(base, testing_year, by=["size", "women", "veteran"])
     grid = fp.select("contract_name").distinct().select("contract_name", F.inline(profile_rows()))
+    spend = _spend_of(fp, market, ["contract_name", "size", "women", "veteran"])
     return grid.join(spend, ["contract_name", "size", "women", "veteran"], "left").select(
         "contract_name",
         "size",
@@ -355,22 +423,17 @@ def addressable_spend_report(
 
 def reconcile_footprint_totals(actions: DataFrame, training_year: int = 2015) -> DataFrame:
     """Per vehicle: its training total, the part inside its footprint, and the market on it."""
-    year = actions.where(in_fiscal_year(training_year))
-    own = (
-        year.where(F.col("contract_name").isNotNull())
-        .groupBy("contract_name", *COMBO)
-        .agg(_dollars())
-    )
+    base = vehicle_pair_base(actions, [training_year])
+    own = base.where(F.col("contract_name").isNotNull())
     totals = own.groupBy("contract_name").agg(
         F.coalesce(total_dollars("dollars"), zero_dollars()).alias("contract_total"),
-        F.coalesce(
-            total_dollars(F.when(F.col("product_or_service_code").isNotNull() & F.col("naics_code").isNotNull(), F.col("dollars"))),
-            zero_dollars(),
-        ).alias("footprint_total"),
+        F.coalesce(total_dollars(F.when(has_combo(), F.col("dollars"))), zero_dollars()).alias("footprint_total"),
     )
-    market = combo_market(actions, training_year)
+    market = _base_market(base, training_year)
     fp = own.where(has_combo()).select("contract_name", *COMBO)
-    on_market = fp.join(market, COMBO, "inner").groupBy("contract_name").agg(total_dollars("dollars").alias("market_total"))
+    on_market = fp.join(market, COMBO, "inner").groupBy("contract_name").agg(
+        total_dollars("dollars").alias("market_total")
+    )
     return totals.join(on_market, "contract_name", "left").select(
         "contract_name",
         "contract_total",
@@ -383,37 +446,33 @@ def reconcile_footprint_totals(actions: DataFrame, training_year: int = 2015) ->
 def addressable_spend_backtest(actions: DataFrame, first_year: int = 2012, last_year: int = 2017) -> DataFrame:
     """Addressable spend for every vehicle and each consecutive pair of fiscal years.
 
-    One scan labels rows by fiscal year; footprints of year t-1 join the
-    market of year t on (year, pair), so all pairs of years run as one plan.
+    One scan builds the per-(year, vehicle, pair) base; footprints of year
+    t-1 join the market of year t on (year, pair), so all pairs of years run
+    as one plan.
     """
-    rows = with_fiscal_year(actions, first_year, last_year)
+    base = vehicle_pair_base(actions, list(range(first_year, last_year + 1)))
     fp = (
-        rows.where(F.col("contract_name").isNotNull() & has_combo() & (F.col("fiscal_year") < last_year))
+        base.where(F.col("contract_name").isNotNull() & has_combo() & (F.col("fiscal_year") < last_year))
         .select("contract_name", (F.col("fiscal_year") + 1).alias("testing_year"), *COMBO)
         .distinct()
     )
     market = (
-        rows.where(has_combo() & (F.col("fiscal_year") > first_year))
+        base.where(has_combo() & (F.col("fiscal_year") > first_year))
         .groupBy(F.col("fiscal_year").alias("testing_year"), *COMBO)
-        .agg(_dollars(), _rows())
+        .agg(total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows"))
     )
-    sizes = fp.groupBy("contract_name", "testing_year").agg(F.count(F.lit(1)).alias("footprint_combos"))
-    spend = _spend_of(fp, market, ["contract_name", "testing_year"], on=["testing_year", *COMBO])
+    spend = _footprint_spend(fp, market, ["contract_name", "testing_year"], on=["testing_year", *COMBO])
     own = (
-        rows.where(F.col("contract_name").isNotNull() & (F.col("fiscal_year") > first_year))
+        base.where(F.col("contract_name").isNotNull() & (F.col("fiscal_year") > first_year))
         .groupBy("contract_name", F.col("fiscal_year").alias("testing_year"))
-        .agg(F.sum("dollars_obligated").alias("vehicle_dollars"))
+        .agg(total_dollars("dollars").alias("vehicle_dollars"))
     )
-    return (
-        sizes.join(spend, ["contract_name", "testing_year"], "left")
-        .join(own, ["contract_name", "testing_year"], "left")
-        .select(
-            "contract_name",
-            F.col("testing_year").cast("int").alias("testing_year"),
-            F.col("footprint_combos").cast("bigint").alias("footprint_combos"),
-            F.coalesce("addressable_dollars", zero_dollars()).alias("addressable_dollars"),
-            F.coalesce("vehicle_dollars", zero_dollars()).alias("vehicle_dollars"),
-        )
+    return spend.join(own, ["contract_name", "testing_year"], "left").select(
+        "contract_name",
+        F.col("testing_year").cast("int").alias("testing_year"),
+        F.col("footprint_combos").cast("bigint").alias("footprint_combos"),
+        "addressable_dollars",
+        F.coalesce("vehicle_dollars", zero_dollars()).alias("vehicle_dollars"),
     )
 
 
@@ -428,13 +487,14 @@ def addressable_market_union(actions: DataFrame, training_year: int = 2015, test
     The union footprint is made distinct before the join, so overlapping
     footprints cannot count a row twice.
     """
+    base = vehicle_pair_base(actions, [training_year, testing_year], "official_bic_contract")
     union_fp = (
-        actions.where(in_fiscal_year(training_year) & bic_condition() & has_combo())
+        base.where((F.col("fiscal_year") == training_year) & bic_condition() & has_combo())
         .select(*COMBO)
         .distinct()
         .withColumn("addressable", F.lit(True))
     )
-    market = combo_market(actions, testing_year, include_null_codes=True)
+    market = _base_market(base, testing_year, with_null_codes=True)
     joined = market.join(union_fp, COMBO, "left")
     hit = F.col("addressable").isNotNull()
     return joined.groupBy().agg(
@@ -450,9 +510,12 @@ def footprint_overlap(actions: DataFrame, training_year: int = 2015) -> DataFram
 
     Pairs are first grouped by the exact set of vehicles that sold them, so a
     pair shared by many vehicles is expanded once per distinct vehicle set,
-    not once per action or per pair.
+    not once per action or per pair. The footprints (one row per vehicle and
+    pair) are checkpointed once and feed both the sets and the sizes.
     """
     fp = footprint(actions, training_year, vehicle_col="official_bic_contract").where(bic_condition())
+    shared_dir(actions.sparkSession)
+    fp = fp.checkpoint(eager=True)
     sizes = fp.groupBy("official_bic_contract").agg(F.count(F.lit(1)).alias("combos"))
     sets = (
         fp.groupBy(*COMBO)

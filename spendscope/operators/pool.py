@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions import COMBO, PROFILES, add_key, defaulted_flags, has_combo, in_fiscal_year, profile_rows
+from spendscope.functions import COMBO, PROFILES, add_key, has_combo, in_fiscal_year, profile_rows
 from spendscope.functions.money import total_dollars, zero_dollars
-from spendscope.operators.addressability import bic_condition, footprint
+from spendscope.operators.addressability import bic_condition, footprint, profile_columns, vehicle_pair_base
 
 VEHICLE = "official_bic_contract"
 PROFILE_NAMES = ["size", "women", "veteran"]
@@ -31,10 +31,13 @@ def addressability_pool(actions: DataFrame, training_year: int = 2015) -> DataFr
     The profiles come from a fixed eight-element literal array expanded per
     footprint row, so the pool has exactly 8 rows per (vehicle, pair).
     """
-    return (
-        bic_footprint(actions, training_year)
-        .select(VEHICLE, *COMBO, F.inline(profile_rows()))
-        .withColumn("add_key", add_key(*COMBO, *PROFILE_NAMES))
+    return _with_profiles(bic_footprint(actions, training_year))
+
+
+def _with_profiles(footprints: DataFrame) -> DataFrame:
+    """Eight rows per (vehicle, pair), one per profile, with the combined key."""
+    return footprints.select(VEHICLE, *COMBO, F.inline(profile_rows())).withColumn(
+        "add_key", add_key(*COMBO, *PROFILE_NAMES)
     )
 
 
@@ -58,25 +61,31 @@ def pool_lookup(
 
 def profile_market(actions: DataFrame, testing_year: int = 2016) -> DataFrame:
     """Testing-year dollars and rows per pair and defaulted profile."""
-    flags = defaulted_flags()
     return (
         actions.where(in_fiscal_year(testing_year) & has_combo())
-        .select(
-            *COMBO,
-            "dollars_obligated",
-            flags["co_bus_size_determination_code"].alias("size"),
-            flags["women_owned_flag"].alias("women"),
-            flags["veteran_owned_flag"].alias("veteran"),
-        )
+        .select(*COMBO, "dollars_obligated", *[c.alias(n) for n, c in profile_columns().items()])
         .groupBy(*COMBO, *PROFILE_NAMES)
         .agg(F.sum("dollars_obligated").alias("dollars"), F.count(F.lit(1)).alias("rows"))
     )
 
 
 def pool_values(actions: DataFrame, training_year: int = 2015, testing_year: int = 2016, pool: DataFrame | None = None) -> DataFrame:
-    """Every pool key priced by the testing market of its pair and defaulted profile; 0 if none."""
-    pool = addressability_pool(actions, training_year) if pool is None else pool
-    market = profile_market(actions, testing_year)
+    """Every pool key priced by the testing market of its pair and defaulted profile; 0 if none.
+
+    Without a given ``pool``, footprints and market come from one base
+    aggregate of both years by (year, vehicle, pair, defaulted profile).
+    """
+    if pool is None:
+        base = vehicle_pair_base(actions, [training_year, testing_year], VEHICLE, extra=profile_columns())
+        footprints = base.where(
+            (F.col("fiscal_year") == training_year) & bic_condition() & has_combo()
+        ).select(VEHICLE, *COMBO).distinct()
+        pool = _with_profiles(footprints)
+        market = base.where((F.col("fiscal_year") == testing_year) & has_combo()).groupBy(*COMBO, *PROFILE_NAMES).agg(
+            total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows")
+        )
+    else:
+        market = profile_market(actions, testing_year)
     return pool.join(market, [*COMBO, *PROFILE_NAMES], "left").select(
         VEHICLE,
         *COMBO,

@@ -96,3 +96,19 @@ def test_set_aside_rollup_all_false_equals_matrix(spark, golden):
     a = Counter((r[0], r[5], r[6], r[7], r[8]) for r in rollup.collect())
     b = Counter((r[0], r[1], r[2], r["sum(obligations)"], r["sum(rows)"]) for r in matrix.collect())
     assert a == b
+
+
+def test_wide_matrices(spark, golden):
+    keys = pool.key_matrix(spark, golden).orderBy("position").collect()
+    values = pool.value_matrix(spark, golden).orderBy("position").collect()
+    labels = [f"{v}_{s}_{w}_{t}" for v in ("ALPHA", "BETA") for s in ("O", "S") for w in ("YES", "NO") for t in ("YES", "NO")]
+    assert keys[0].__fields__ == ["position", *labels]
+    assert [r["position"] for r in keys] == [1, 2]
+    assert keys[0]["ALPHA_O_NO_NO"] == "D302_541512_O_NO_NO"
+    assert keys[1]["ALPHA_O_NO_NO"] == "R408_541611_O_NO_NO"
+    assert keys[0]["BETA_S_NO_NO"] == "7030_511210_S_NO_NO"
+    assert keys[1]["BETA_S_NO_NO"] is None
+    assert values[0]["ALPHA_O_NO_NO"] == Decimal("69.00")
+    assert values[1]["ALPHA_O_NO_NO"] == Decimal("330.00")
+    assert values[0]["ALPHA_O_YES_YES"] == Decimal("0.00")
+    assert values[1]["BETA_S_NO_NO"] is None
