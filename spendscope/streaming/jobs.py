@@ -1,14 +1,21 @@
 """Streaming jobs over the action feed and the extract-line feed.
 
-Aggregating jobs run in update mode with no watermark: Spark keeps every
-key's state, so a row arriving years after its signing date still updates
-its own fiscal year. Each batch's changed keys are appended to a changelog
-folder per batch id; the current table is the latest row of every key.
+Aggregating jobs keep their state in the state store with no watermark, so a
+row arriving years after its signing date still updates its own fiscal year.
+
+* Jobs whose result has one row per bounded group (category, code pair,
+  vehicle and pair) run in complete mode: each batch receives the whole
+  result and writes it as a snapshot folder named by the batch id; the
+  output table is the newest snapshot. Each batch costs the size of the
+  result, not of the history.
+* The current-actions job keeps one state row per action, so it runs in
+  update mode and appends each batch's changed actions to a changelog; the
+  current table is the newest row of every action.
 
 Every job takes ``out_dir`` (checkpoint and tables live below it). Passing
-the same ``out_dir`` again resumes from the checkpoint; ``trigger_once``
-processes what is available and stops, which is how the jobs run as
-scheduled batch-incremental loads.
+the same ``out_dir`` again resumes from the checkpoint; the jobs process
+what is available and stop (``availableNow``), which is how they run as
+scheduled incremental loads.
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year,
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
-from spendscope.streaming.sinks import latest_rows, read_batches, write_batch
+from spendscope.streaming.sinks import latest_rows, latest_snapshot, read_batches, write_batch
 
 
 def feed(
@@ -77,6 +84,19 @@ def _run(
     query.awaitTermination()
 
 
+def _snapshot_job(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    snapshots = f"{out_dir}/snapshots"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, snapshots, batch_id)
+
+    _run(stream, out_dir, handle, output_mode="complete")
+    written = read_batches(spark, snapshots)
+    if written is None:
+        return spark.createDataFrame([], stream.schema)
+    return latest_snapshot(written)
+
+
 def _changelog_job(
     spark: SparkSession,
     stream: DataFrame,
@@ -111,7 +131,7 @@ def stream_category_totals(
         .groupBy(fiscal_year().alias("fiscal_year"), "level_1_category")
         .agg(F.sum("dollars_obligated").alias("cat_total"), F.count(F.lit(1)).alias("rows"))
     )
-    return _changelog_job(spark, totals, out_dir, ["fiscal_year", "level_1_category"])
+    return _snapshot_job(spark, totals, out_dir)
 
 
 def stream_combo_market_totals(
@@ -136,7 +156,7 @@ def stream_combo_market_totals(
             F.count_if(small).alias("small_rows"),
         )
     )
-    return _changelog_job(spark, totals, out_dir, ["fiscal_year", *COMBO])
+    return _snapshot_job(spark, totals, out_dir)
 
 
 def stream_vehicle_footprints(
@@ -157,7 +177,7 @@ def stream_vehicle_footprints(
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    return _changelog_job(spark, pairs, out_dir, ["contract_name", *COMBO])
+    return _snapshot_job(spark, pairs, out_dir)
 
 
 def stream_current_actions(
@@ -196,8 +216,9 @@ def stream_addressable_spend(
     One stateful aggregation per code pair holds both sides: the set of
     vehicles that sold the pair in the training year and the pair's
     testing-year dollars and rows. A testing row therefore counts as soon as
-    its pair enters a footprint, whichever arrives first. After each batch
-    the per-vehicle table is rebuilt from the latest pair states.
+    its pair enters a footprint, whichever arrives first. Each batch receives
+    every pair's state (complete mode, one row per pair) and writes the
+    per-vehicle table rebuilt from it as a new snapshot.
     """
     out_dir = out_dir or job_dir(spark, "stream_addressable_spend")
     actions = feed(spark, tables_dir, "contract_actions", schema.ACTIONS, max_files_per_trigger)
@@ -212,13 +233,11 @@ def stream_addressable_spend(
             F.count_if(testing).alias("rows"),
         )
     )
-    changes = f"{out_dir}/pair_changes"
-    result = f"{out_dir}/vehicle_spend"
+    snapshots = f"{out_dir}/vehicle_spend"
 
-    def vehicle_spend() -> DataFrame:
-        state = latest_rows(spark.read.parquet(changes), COMBO)
-        return (
-            state.select(F.explode("vehicles").alias("contract_name"), "dollars", "rows")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_vehicle = (
+            batch.select(F.explode("vehicles").alias("contract_name"), "dollars", "rows")
             .groupBy("contract_name")
             .agg(
                 F.count(F.lit(1)).alias("footprint_combos"),
@@ -226,15 +245,15 @@ def stream_addressable_spend(
                 F.sum("rows").cast("bigint").alias("rows"),
             )
         )
+        write_batch(per_vehicle, snapshots, batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-        vehicle_spend().write.mode("overwrite").parquet(result)
-
-    _run(pairs, out_dir, handle)
-    if read_batches(spark, changes) is None:
-        return spark.createDataFrame([], "contract_name string, footprint_combos bigint, addressable_dollars decimal(28,2), rows bigint")
-    return spark.read.parquet(result)
+    _run(pairs, out_dir, handle, output_mode="complete")
+    written = read_batches(spark, snapshots)
+    if written is None:
+        return spark.createDataFrame(
+            [], "contract_name string, footprint_combos bigint, addressable_dollars decimal(28,2), rows bigint"
+        )
+    return latest_snapshot(written)
 
 
 def stream_ingest_extract_files(
