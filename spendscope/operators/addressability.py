@@ -372,6 +372,29 @@ def addressable_spend_all_profiles(
     )
 
 
+def addressable_spend_by_category(
+    actions: DataFrame,
+    training_year: int = 2015,
+    testing_year: int = 2016,
+) -> DataFrame:
+    """Each vehicle's addressable testing-year dollars split by level-1 spend category.
+
+    The footprint is the vehicle's training pairs; the market rows on them
+    are grouped by their own category (NULL is a group). Summed over the
+    categories of a vehicle, the dollars equal its addressable spend.
+    """
+    base = vehicle_pair_base(
+        actions, [training_year, testing_year], extra={"level_1_category": F.col("level_1_category")}
+    )
+    fp = _base_footprint(base, training_year, "contract_name")
+    market = _base_market(base, testing_year, by=["level_1_category"])
+    return (
+        fp.join(market, COMBO, "inner")
+        .groupBy("contract_name", "level_1_category")
+        .agg(total_dollars("dollars").alias("addressable_dollars"), F.sum("rows").cast("bigint").alias("rows"))
+    )
+
+
 def addressable_by_contract(
     actions: DataFrame,
     vehicle: str,

@@ -149,6 +149,13 @@ def addressable_spend_current(
     return ops.addressable_spend_all(current, None, training_year, testing_year)
 
 
+def addressable_spend_by_category(
+    spark: SparkSession, tables_dir: str, training_year: int = 2015, testing_year: int = 2016
+) -> DataFrame:
+    """Each vehicle's addressable testing-year market split by spend category."""
+    return ops.addressable_spend_by_category(read_actions(spark, tables_dir), training_year, testing_year)
+
+
 def addressable_by_contract(
     spark: SparkSession, tables_dir: str, vehicle: str = "KESTREL", training_year: int = 2015, testing_year: int = 2016
 ) -> DataFrame:

@@ -78,3 +78,18 @@ def test_all_vehicles_in_one_plan_equal_one_at_a_time(spark, sf001):
     for name in sorted(every)[:5]:
         single = addr.addressable_spend(actions, name).collect()[0]
         assert every[name] == (single["addressable_dollars"], single["rows"])
+
+
+def test_category_split_adds_up_to_spend(spark, sf001):
+    split = addressability.addressable_spend_by_category(spark, sf001).groupBy("contract_name").agg(
+        {"addressable_dollars": "sum", "rows": "sum"}
+    )
+    every = {
+        r["contract_name"]: (r["addressable_dollars"], r["rows"])
+        for r in addr.addressable_spend_all(read_actions(spark, sf001)).collect()
+    }
+    split_rows = split.collect()
+    assert split_rows
+    for r in split_rows:
+        dollars, count = every[r["contract_name"]]
+        assert (r["sum(addressable_dollars)"], r["sum(rows)"]) == (dollars, count)
