@@ -31,11 +31,15 @@ def addressability_pool(actions: DataFrame, training_year: int = 2015) -> DataFr
     The profiles come from a fixed eight-element literal array expanded per
     footprint row, so the pool has exactly 8 rows per (vehicle, pair).
     """
-    return _with_profiles(bic_footprint(actions, training_year))
+    return expand_profiles(bic_footprint(actions, training_year))
 
 
-def _with_profiles(footprints: DataFrame) -> DataFrame:
-    """Eight rows per (vehicle, pair), one per profile, with the combined key."""
+def expand_profiles(footprints: DataFrame) -> DataFrame:
+    """Eight rows per (vehicle, pair), one per profile, with the combined key.
+
+    The profiles are a fixed eight-element literal expanded per row, so no
+    join (and no cross join) is involved.
+    """
     return footprints.select(VEHICLE, *COMBO, F.inline(profile_rows())).withColumn(
         "add_key", add_key(*COMBO, *PROFILE_NAMES)
     )
@@ -80,20 +84,33 @@ def pool_values(actions: DataFrame, training_year: int = 2015, testing_year: int
         footprints = base.where(
             (F.col("fiscal_year") == training_year) & bic_condition() & has_combo()
         ).select(VEHICLE, *COMBO).distinct()
-        pool = _with_profiles(footprints)
+        pool = expand_profiles(footprints)
         market = base.where((F.col("fiscal_year") == testing_year) & has_combo()).groupBy(*COMBO, *PROFILE_NAMES).agg(
             total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows")
         )
     else:
         market = profile_market(actions, testing_year)
-    return pool.join(market, [*COMBO, *PROFILE_NAMES], "left").select(
-        VEHICLE,
-        *COMBO,
-        *PROFILE_NAMES,
-        "add_key",
-        F.coalesce("dollars", zero_dollars()).alias("dollars"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-    )
+    priced = lookup_totals(pool, market, [*COMBO, *PROFILE_NAMES], dollars=["dollars"], counts=["rows"])
+    return priced.select(VEHICLE, *COMBO, *PROFILE_NAMES, "add_key", "dollars", "rows")
+
+
+def lookup_totals(
+    keys: DataFrame,
+    totals: DataFrame,
+    on: list[str],
+    dollars: list[str] = (),
+    counts: list[str] = (),
+) -> DataFrame:
+    """Each key row with its pre-aggregated totals; 0 for keys that nothing matched.
+
+    ``totals`` holds one row per key (aggregate first, then look up), so the
+    left join never multiplies key rows and a key's totals come from one
+    aggregation instead of a scan per key.
+    """
+    filled = {c: F.coalesce(F.col(c), zero_dollars()).alias(c) for c in dollars}
+    filled.update({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts})
+    joined = keys.join(totals.select(*on, *dollars, *counts), on, "left")
+    return joined.select(*[filled.get(c, F.col(c)) for c in joined.columns])
 
 
 def pool_value_report(priced: DataFrame) -> DataFrame:

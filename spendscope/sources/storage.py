@@ -9,6 +9,7 @@ touches what another run wrote.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
+    Only a local-mode session without either gets a new folder of its own; a
+    cluster session without one is an error, never a machine-local folder.
+
     Also makes it the checkpoint folder of the context, so that
     ``DataFrame.checkpoint()`` writes there.
     """
@@ -25,6 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all of them.
+        folder = tempfile.mkdtemp(prefix="spendscope-")
     if not folder:
         raise ValueError(
             "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
