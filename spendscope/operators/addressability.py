@@ -395,6 +395,39 @@ def addressable_spend_by_category(
     )
 
 
+def addressable_capture_rate(
+    actions: DataFrame,
+    training_year: int = 2015,
+    testing_year: int = 2016,
+) -> DataFrame:
+    """Share of each vehicle's addressable testing-year market that went through the vehicle.
+
+    ``captured_dollars`` sums the vehicle's own testing rows on its training
+    pairs; ``addressable_dollars`` the whole market on those pairs;
+    ``capture_rate`` is their ratio (NULL when the market is 0). Both sides
+    come from one base aggregate, joined on (vehicle, pair).
+    """
+    base = vehicle_pair_base(actions, [training_year, testing_year])
+    fp = _base_footprint(base, training_year, "contract_name")
+    market = _base_market(base, testing_year)
+    own = (
+        base.where((F.col("fiscal_year") == testing_year) & F.col("contract_name").isNotNull() & has_combo())
+        .select("contract_name", *COMBO, F.col("dollars").alias("own_dollars"))
+    )
+    per_pair = fp.join(market, COMBO, "left").join(own, ["contract_name", *COMBO], "left")
+    totals = per_pair.groupBy("contract_name").agg(
+        F.coalesce(total_dollars("dollars"), zero_dollars()).alias("addressable_dollars"),
+        F.coalesce(total_dollars("own_dollars"), zero_dollars()).alias("captured_dollars"),
+    )
+    return totals.withColumn(
+        "capture_rate",
+        F.when(
+            F.col("addressable_dollars") != 0,
+            F.col("captured_dollars").cast("double") / F.col("addressable_dollars").cast("double"),
+        ),
+    )
+
+
 def addressable_by_contract(
     actions: DataFrame,
     vehicle: str,

@@ -156,6 +156,13 @@ def addressable_spend_by_category(
     return ops.addressable_spend_by_category(read_actions(spark, tables_dir), training_year, testing_year)
 
 
+def addressable_capture_rate(
+    spark: SparkSession, tables_dir: str, training_year: int = 2015, testing_year: int = 2016
+) -> DataFrame:
+    """Share of each vehicle's addressable testing-year market that it captured itself."""
+    return ops.addressable_capture_rate(read_actions(spark, tables_dir), training_year, testing_year)
+
+
 def addressable_by_contract(
     spark: SparkSession, tables_dir: str, vehicle: str = "KESTREL", training_year: int = 2015, testing_year: int = 2016
 ) -> DataFrame:
