@@ -450,30 +450,37 @@ def addressable_spend_report(
     training_year: int = 2015,
     testing_year: int = 2016,
 ) -> DataFrame:
-    """One row: training and testing sizes, footprint, contract total and addressable spend."""
-    sizes = actions.groupBy().agg(
-        F.count_if(in_fiscal_year(training_year)).alias("training_rows"),
-        F.count_if(in_fiscal_year(testing_year)).alias("testing_rows"),
+    """One row: training and testing sizes, footprint, contract total and addressable spend.
+
+    Everything comes from one base aggregate of the two years by (year,
+    vehicle, pair), whose NULL groups keep rows without a vehicle or code in
+    the year sizes.
+    """
+    base = vehicle_pair_base(actions, [training_year, testing_year])
+    is_vehicle = F.col("contract_name") == F.lit(vehicle)
+    sizes = base.groupBy().agg(
+        F.coalesce(F.sum(F.when(F.col("fiscal_year") == training_year, F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("training_rows"),
+        F.coalesce(F.sum(F.when(F.col("fiscal_year") == testing_year, F.col("rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("testing_rows"),
         F.coalesce(
-            F.sum(F.when(in_fiscal_year(training_year) & (F.col("contract_name") == vehicle), F.col("dollars_obligated"))),
+            total_dollars(F.when((F.col("fiscal_year") == training_year) & is_vehicle, F.col("dollars"))),
             zero_dollars(),
         ).alias("contract_total"),
     )
-    combos = footprint(actions, training_year, vehicle=vehicle).groupBy().agg(
-        F.count(F.lit(1)).alias("footprint_combos")
-    )
-    spend = addressable_spend(actions, vehicle, training_year, testing_year)
-    return (
-        spend.join(sizes, how="inner")
-        .join(combos, how="inner")
-        .select(
-            "vehicle",
-            "training_rows",
-            "testing_rows",
-            "footprint_combos",
-            "contract_total",
-            "addressable_dollars",
-        )
+    fp = _base_footprint(base.where(is_vehicle), training_year, "contract_name")
+    spend = _footprint_spend(fp, _base_market(base, testing_year), [])
+    # Both sides are single global aggregates; they meet on the vehicle name.
+    named = F.lit(vehicle).alias("vehicle")
+    return sizes.select(named, "*").join(spend.select(named, "*"), "vehicle").select(
+        "vehicle",
+        "training_rows",
+        "testing_rows",
+        F.col("footprint_combos").cast("bigint").alias("footprint_combos"),
+        "contract_total",
+        "addressable_dollars",
     )
 
 
