@@ -54,3 +54,19 @@ def test_scans_do_not_grow_with_vehicles(spark, sf001):
     one_agency = plan(market.socioeconomic_breakdown(spark, sf001))
     all_agencies = plan(market.socioeconomic_breakdown(spark, sf001, agency=None, tier=None))
     assert scans(one_agency) == scans(all_agencies) <= 4
+
+
+def test_trimmed_market_reads_actions_once(spark, sf001):
+    """Market, year totals and vehicle sides all come from one checkpointed base aggregate."""
+    from spendscope.operators import market as market_ops
+    from spendscope.sources import read_actions, read_inventory
+
+    df = market_ops.trimmed_market_report(read_actions(spark, sf001), read_inventory(spark, sf001))
+    text = plan(df)
+    assert "contract_actions.parquet" not in text
+    assert "contract_inventory.parquet" in text
+
+
+def test_all_vehicle_spend_reads_actions_once(spark, sf001):
+    text = plan(addressability.addressable_spend_all(spark, sf001))
+    assert "contract_actions.parquet" not in text
