@@ -9,8 +9,9 @@ row arriving years after its signing date still updates its own fiscal year.
   output table is the newest snapshot. Each batch costs the size of the
   result, not of the history.
 * The current-actions job keeps one state row per action, so it runs in
-  update mode and appends each batch's changed actions to a changelog; the
-  current table is the newest row of every action.
+  update mode and appends each batch's changed actions to a changelog that
+  is compacted into a snapshot every few batches; the current table is the
+  newest row of every action.
 
 Every job takes ``out_dir`` (checkpoint and tables live below it). Passing
 the same ``out_dir`` again resumes from the checkpoint; the jobs process
@@ -30,7 +31,7 @@ from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year,
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
-from spendscope.streaming.sinks import latest_rows, latest_snapshot, read_batches, write_batch
+from spendscope.streaming.sinks import BATCH, latest_rows, latest_snapshot, read_batches, write_batch
 
 
 def feed(
@@ -102,17 +103,54 @@ def _changelog_job(
     stream: DataFrame,
     out_dir: str,
     key: list[str],
+    compact_every: int = 10,
 ) -> DataFrame:
+    """Update-mode changelog with periodic compaction.
+
+    Each batch appends its changed keys to ``changes/batch_id=N``. Every
+    ``compact_every`` batches the newest snapshot and the changes since are
+    reduced to one row per key and written as ``snapshots/batch_id=N``; the
+    current table is that snapshot plus the changes after it, so neither
+    writing nor reading grows with the age of the stream.
+    """
     changes = f"{out_dir}/changes"
+    snapshots = f"{out_dir}/snapshots"
+
+    def current(upto: int | None = None) -> DataFrame | None:
+        snap = read_batches(spark, snapshots)
+        log = read_batches(spark, changes)
+        parts = []
+        since = -1
+        if snap is not None:
+            if upto is not None:
+                snap = snap.where(F.col(BATCH) <= upto)
+            since = snap.agg(F.max(BATCH)).collect()[0][0]
+            if since is None:
+                since = -1
+            else:
+                parts.append(snap.where(F.col(BATCH) == since))
+        if log is not None:
+            recent = log.where(F.col(BATCH) > since)
+            if upto is not None:
+                recent = recent.where(F.col(BATCH) <= upto)
+            parts.append(recent)
+        if not parts:
+            return None
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        return latest_rows(merged, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_batch(current(upto=batch_id), snapshots, batch_id)
 
     _run(stream, out_dir, handle)
-    written = read_batches(spark, changes)
-    if written is None:
+    result = current()
+    if result is None:
         return spark.createDataFrame([], stream.schema)
-    return latest_rows(written, key)
+    return result
 
 
 def stream_category_totals(
@@ -185,6 +223,7 @@ def stream_current_actions(
     tables_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """The current version of every action, kept from the action feed.
 
@@ -200,7 +239,7 @@ def stream_current_actions(
         F.max_by(F.struct(*rest), F.struct("last_modified_ts", "record_id")).alias("v")
     )
     flat = current.select(*schema.ACTION_KEY, "v.*")
-    return _changelog_job(spark, flat, out_dir, schema.ACTION_KEY).select(*schema.ACTION_COLUMNS)
+    return _changelog_job(spark, flat, out_dir, schema.ACTION_KEY, compact_every).select(*schema.ACTION_COLUMNS)
 
 
 def stream_addressable_spend(

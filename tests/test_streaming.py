@@ -74,3 +74,14 @@ def test_rerun_without_new_files_changes_nothing(spark, sf0001, scratch):
     first = spark_rows(jobs.stream_ingest_extract_files(spark, sf0001, out_dir=out))
     again = spark_rows(jobs.stream_ingest_extract_files(spark, sf0001, out_dir=out))
     assert diff(first, again) is None
+
+
+@pytest.mark.parametrize("compact_every", [2, 4])
+def test_compacted_changelog_gives_batch_result(spark, sf0001, scratch, compact_every):
+    got = run_in_two_parts(
+        spark, sf0001, scratch, jobs.stream_current_actions, "contract_actions", compact_every=compact_every
+    )
+    expected = duck_rows(duckdb_over(sf0001), reference_sql("stream_current_actions"))
+    problem = diff(spark_rows(got), expected)
+    assert problem is None, problem
+    assert os.path.isdir(os.path.join(scratch, "out", "snapshots"))
