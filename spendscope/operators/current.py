@@ -4,16 +4,23 @@ An action is (agency_id, piid, modification_number). Its current version has
 the greatest ``last_modified_ts``, ties broken by the greatest ``record_id``;
 re-delivered copies are identical, so they collapse to one row.
 
-Versions of one action are few, so the reduction is one shuffle by action
-key and one sort within it (a ranking window). A grouped ``max_by`` over the
-whole row would need sort-based aggregation on both sides of the shuffle,
-because its buffer holds variable-length strings; it measured about 1.5x
-slower, and its map-side combine saves little when actions have few versions.
+The reduction runs in two phases so that no action, and no group of
+re-delivered copies, ever lands whole in one task:
+
+1. the narrow columns (action key, last_modified_ts, record_id) are reduced
+   to the winning version per action; partial aggregation collapses a hot
+   action map-side, and only narrow rows are sorted;
+2. the full rows are semi-joined to the winners (AQE splits a skewed
+   partition of this join), and identical re-delivered copies collapse in a
+   hash ``distinct``, again partially before the shuffle.
+
+A ranking window over the full rows is about 1.4x faster when every action
+has few versions, but it sorts every row of an action in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,15 +31,26 @@ BUCKET = "bucket"
 
 
 def current_actions(actions: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per action: its version with the greatest (last_modified_ts, record_id)."""
-    columns = ACTION_COLUMNS if columns is None else columns
-    newest_first = Window.partitionBy(*ACTION_KEY).orderBy(
-        F.col("last_modified_ts").desc(), F.col("record_id").desc()
+    """One row per action: its version with the greatest (last_modified_ts, record_id).
+
+    ``columns`` limits the output to the columns a caller needs (the action
+    key, ``last_modified_ts`` and ``record_id`` are always kept, so distinct
+    rows stay distinct actions); the scan then reads only those columns.
+    """
+    wanted = ACTION_COLUMNS if columns is None else columns
+    identity = [*ACTION_KEY, "last_modified_ts", "record_id"]
+    columns = [*identity, *[c for c in wanted if c not in identity]] if columns is not None else wanted
+    newest = F.max(F.struct("last_modified_ts", "record_id")).alias("newest")
+    winners = (
+        actions.select(*ACTION_KEY, "last_modified_ts", "record_id")
+        .groupBy(*ACTION_KEY)
+        .agg(newest)
+        .select(*ACTION_KEY, "newest.last_modified_ts", "newest.record_id")
     )
     return (
-        actions.withColumn("_rank", F.row_number().over(newest_first))
-        .where(F.col("_rank") == 1)
-        .select(*columns)
+        actions.select(*columns)
+        .join(winners, [*ACTION_KEY, "last_modified_ts", "record_id"], "left_semi")
+        .distinct()
     )
 
 

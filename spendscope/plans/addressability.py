@@ -145,7 +145,8 @@ def addressable_spend_current(
     spark: SparkSession, tables_dir: str, training_year: int = 2015, testing_year: int = 2016
 ) -> DataFrame:
     """Addressable spend of every vehicle on current action versions only."""
-    current = current_actions(read_actions(spark, tables_dir))
+    needed = ["date_signed", "contract_name", "product_or_service_code", "naics_code", "dollars_obligated"]
+    current = current_actions(read_actions(spark, tables_dir), needed)
     return ops.addressable_spend_all(current, None, training_year, testing_year)
 
 

@@ -82,7 +82,8 @@ def category_totals_current(
     spark: SparkSession, tables_dir: str, first_year: int = 2012, last_year: int = 2017
 ) -> DataFrame:
     """Dollars per fiscal year and category over current action versions."""
-    current = current_actions(read_actions(spark, tables_dir))
+    needed = ["date_signed", "level_1_category", "dollars_obligated"]
+    current = current_actions(read_actions(spark, tables_dir), needed)
     return summaries.category_totals_by_year(current, first_year, last_year)
 
 
