@@ -59,8 +59,16 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*ACTION_KEY), F.lit(buckets)).cast("int"))
 
 
-def _by_bucket(df: DataFrame, buckets: int, files_per_bucket: int) -> DataFrame:
-    """One shuffle partition per (bucket, slice) of the action key."""
+def _by_bucket(df: DataFrame, buckets: int, files_per_bucket: int | None) -> DataFrame:
+    """Shuffle by (bucket, slice of the action key), so each task writes one bucket slice.
+
+    Without ``files_per_bucket`` the slices per bucket follow the session's
+    shuffle partitions, so a bucket is spread over as many tasks as the
+    session's scale calls for, never held in one task.
+    """
+    if files_per_bucket is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        files_per_bucket = max(1, partitions // buckets)
     if files_per_bucket <= 1:
         return df.repartition(buckets, BUCKET)
     part = F.pmod(F.xxhash64(*ACTION_KEY, F.lit(1)), F.lit(files_per_bucket))
@@ -68,7 +76,7 @@ def _by_bucket(df: DataFrame, buckets: int, files_per_bucket: int) -> DataFrame:
 
 
 def merge_current_actions(
-    incoming: DataFrame, table_path: str, buckets: int = 16, files_per_bucket: int = 1
+    incoming: DataFrame, table_path: str, buckets: int = 16, files_per_bucket: int | None = None
 ) -> DataFrame:
     """Upsert ``incoming`` versions into the current-actions table at ``table_path``.
 
