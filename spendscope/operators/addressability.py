@@ -441,6 +441,7 @@ def addressable_by_contract(
         keys.join(market, COMBO, "inner")
         .groupBy("contract_name")
         .agg(total_dollars("dollars").alias("obligations"), F.sum("rows").cast("bigint").alias("rows"))
+        .orderBy("contract_name")
     )
 
 

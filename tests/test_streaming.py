@@ -8,7 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from spendscope.plans import reference_sql
+from spendscope.plans import expected_sql
 from spendscope.streaming import jobs
 from tests.frames import diff, duck_rows, duckdb_over, spark_rows
 
@@ -55,7 +55,7 @@ CASES = [
 @pytest.mark.parametrize("name,table", CASES)
 def test_restart_gives_batch_result(spark, sf0001, scratch, name, table):
     got = run_in_two_parts(spark, sf0001, scratch, getattr(jobs, name), table)
-    expected = duck_rows(duckdb_over(sf0001), reference_sql(name))
+    expected = duck_rows(duckdb_over(sf0001), expected_sql(name))
     problem = diff(spark_rows(got), expected)
     assert problem is None, problem
 
@@ -64,7 +64,7 @@ def test_restart_gives_batch_result(spark, sf0001, scratch, name, table):
 def test_arrival_order_does_not_matter(spark, sf0001, scratch, name):
     """The feed in reverse order: newer versions first, testing rows before their footprint."""
     got = run_in_two_parts(spark, sf0001, scratch, getattr(jobs, name), "contract_actions", reverse=True)
-    expected = duck_rows(duckdb_over(sf0001), reference_sql(name))
+    expected = duck_rows(duckdb_over(sf0001), expected_sql(name))
     problem = diff(spark_rows(got), expected)
     assert problem is None, problem
 
@@ -81,7 +81,7 @@ def test_compacted_changelog_gives_batch_result(spark, sf0001, scratch, compact_
     got = run_in_two_parts(
         spark, sf0001, scratch, jobs.stream_current_actions, "contract_actions", compact_every=compact_every
     )
-    expected = duck_rows(duckdb_over(sf0001), reference_sql("stream_current_actions"))
+    expected = duck_rows(duckdb_over(sf0001), expected_sql("stream_current_actions"))
     problem = diff(spark_rows(got), expected)
     assert problem is None, problem
     assert os.path.isdir(os.path.join(scratch, "out", "snapshots"))
