@@ -9,6 +9,7 @@ from spendscope.sources import job_dir, read_actions, read_extract_lines, read_i
 from spendscope.sources.extract import extract_line_rejects as line_rejects
 from spendscope.sources.extract import parse_extract_lines, with_fiscal_year_partition
 from spendscope.sources.legacy import ingest_legacy_extract as legacy_to_current
+from spendscope.sources.text import read_text_lines
 
 
 def ingest_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +20,28 @@ def ingest_extract_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     the same lines overwrites both with the same content.
     """
     out_dir = out_dir or job_dir(spark, "ingest_extract_files")
-    lines = read_extract_lines(spark, tables_dir)
+    return ingest_lines(read_extract_lines(spark, tables_dir), out_dir)
+
+
+def ingest_extract_text(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    glob: str | None = "*.tsv",
+    name_column: str | None = None,
+) -> DataFrame:
+    """Ingest tab-separated extract files straight from storage.
+
+    The files are read in blocks by many tasks and numbered line by line
+    (see ``read_text_lines``); parsing, the curated table and the quarantine
+    are those of ``ingest_extract_files``.
+    """
+    out_dir = out_dir or job_dir(spark, "ingest_extract_text")
+    return ingest_lines(read_text_lines(spark, path, glob, name_column), out_dir)
+
+
+def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the quarantine and the curated table (by fiscal year) of numbered extract lines."""
     rows = parse_extract_lines(lines)
     write_table(line_rejects(lines), f"{out_dir}/quarantine")
     curated = write_table(with_fiscal_year_partition(rows), f"{out_dir}/curated", ["fiscal_year"])

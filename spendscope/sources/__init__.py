@@ -10,7 +10,7 @@ from spendscope.sources.tables import (
     register_table,
     table_path,
 )
-from spendscope.sources.text import read_csv, read_legacy_csv, read_tsv
+from spendscope.sources.text import read_csv, read_legacy_csv, read_text_lines, read_tsv
 
 __all__ = [
     "job_dir",
@@ -21,6 +21,7 @@ __all__ = [
     "read_legacy_csv",
     "read_legacy_extract",
     "read_parquet",
+    "read_text_lines",
     "read_tsv",
     "register_table",
     "shared_dir",

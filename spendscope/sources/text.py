@@ -7,7 +7,7 @@ as ``0100`` into numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,44 @@ def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("x1").try_cast("bigint").alias("x1"),
         *[blank_to_null(c).alias(c) for c in schema.LEGACY_TEXT_COLUMNS],
     )
+
+
+def read_text_lines(
+    spark: SparkSession, path: str, glob: str | None = None, name_column: str | None = None
+) -> DataFrame:
+    """Lines of text files as (file_name, line_number, line), numbered from 1 per file.
+
+    Files are split into blocks read by different tasks, so no file is ever
+    read by one task. Within a block, ``monotonically_increasing_id`` counts
+    lines consecutively; a small per-block table (line count and first id)
+    gives each block the number of lines before it in its file, and a line's
+    number is that plus its position in the block. Lines are split on
+    ``\\n`` only, so a trailing carriage return stays part of the line.
+
+    ``name_column`` names a partition column of the folder layout (such as
+    ``file_name=...`` directories) to report as the file name instead of the
+    physical file's name.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    text = reader.text(path)
+    name = F.col(name_column) if name_column else F.col("_metadata.file_name")
+    raw = text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        name.cast("string").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        raw.groupBy("file_path", "block_start")
+        .agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    )
+    return raw.join(blocks, ["file_path", "block_start"], "inner").select(
+        "file_name",
+        (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias("line_number"),
+        "line",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from spendscope import schema
 from spendscope.operators.current import current_actions, merge_current_actions
 from spendscope.sources import read_csv, read_legacy_csv, read_tsv
+from spendscope.sources.text import read_text_lines
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
 from spendscope.sources.legacy import assemble_columns, ingest_legacy_extract
 from tests.golden import GOLDEN, action_row
@@ -144,3 +145,24 @@ def test_merge_keeps_newer_and_is_idempotent(spark, scratch):
     assert {row[2]: row[0] for row in before} == {"P": 10, "Q": 13}
     again = merge_current_actions(versions(spark, [(12, "P", 1, "12"), (13, "Q", 6, "13")]), table, buckets=4)
     assert sorted(tuple(r) for r in again.collect()) == before
+
+
+def test_text_lines_are_numbered_per_file_across_blocks(spark, scratch):
+    # Made-up file contents: many lines, a carriage return, empty lines, two files.
+    files = {
+        "a.tsv": ["header"] + [f"row {i}\tx" for i in range(1, 400)] + ["", "last\r"],
+        "b.tsv": ["header", "", "only\tline"],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        got = read_text_lines(spark, scratch, "*.tsv")
+        assert got.rdd.getNumPartitions() > 2
+        rows = sorted((r[0], r[1], r[2]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert rows == expected
