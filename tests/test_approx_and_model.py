@@ -67,7 +67,8 @@ def test_size_model_beats_majority_class_on_held_out_rows(spark, sf001):
         F.avg("label").alias("small_rate"),
     ).collect()[0]
     majority = max(stats["small_rate"], 1 - stats["small_rate"])
-    assert stats["accuracy"] > majority + 0.02
+    assert stats["accuracy"] > majority + 0.2
+    assert stats["accuracy"] >= 0.85
 
 
 def test_predictions_cover_rows_missing_a_size(spark, sf001):
