@@ -90,15 +90,23 @@ def read_text_lines(
     reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(path)
+    return number_lines(located_lines(reader.text(path), name_column))
+
+
+def located_lines(text: DataFrame, name_column: str | None = None) -> DataFrame:
+    """Lines of a text scan with the file, file name and block each came from."""
     name = F.col(name_column) if name_column else F.col("_metadata.file_name")
-    raw = text.select(
+    return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         name.cast("string").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number located lines from 1 per file, from a small per-block table of line counts."""
+    raw = located.withColumn("row_id", F.monotonically_increasing_id())
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         raw.groupBy("file_path", "block_start")

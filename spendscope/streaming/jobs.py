@@ -31,6 +31,7 @@ from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year,
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
+from spendscope.sources.text import located_lines, number_lines
 from spendscope.streaming.sinks import BATCH, latest_rows, latest_snapshot, read_batches, write_batch
 
 
@@ -323,3 +324,43 @@ def stream_ingest_extract_files(
     if written is None:
         return spark.createDataFrame([], schema.EXTRACT_ROWS)
     return written.select(*columns)
+
+
+def stream_ingest_extract_text(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = "*.tsv",
+    name_column: str | None = None,
+) -> DataFrame:
+    """Ingest extract files as they land on storage; same rows as the batch ingestion.
+
+    A file stream never splits a file between micro-batches, so each batch
+    numbers its files' lines with the batch reader's per-block method and
+    writes the parsed rows and the rejects once, in folders keyed by batch id.
+    ``name_column`` names a ``name=value`` directory level that holds the
+    file name, as in ``read_text_lines``.
+    """
+    out_dir = out_dir or job_dir(spark, "stream_ingest_extract_text")
+    reader = spark.readStream.option("lineSep", "\n")
+    reader = reader.schema(f"value string, {name_column} string" if name_column else "value string")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    located = located_lines(reader.text(path), name_column)
+    curated = f"{out_dir}/curated"
+    quarantine = f"{out_dir}/quarantine"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch)
+        rows = parse_extract_lines(lines)
+        write_batch(rows.withColumn("fiscal_year", fiscal_year("date_signed")), curated, batch_id, ["fiscal_year"])
+        write_batch(extract_line_rejects(lines), quarantine, batch_id)
+
+    _run(located, out_dir, handle, output_mode="append")
+    written = read_batches(spark, curated)
+    if written is None:
+        return spark.createDataFrame([], schema.EXTRACT_ROWS)
+    return written.select(*[f.name for f in schema.EXTRACT_ROWS.fields])

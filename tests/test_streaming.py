@@ -85,3 +85,34 @@ def test_compacted_changelog_gives_batch_result(spark, sf0001, scratch, compact_
     problem = diff(spark_rows(got), expected)
     assert problem is None, problem
     assert os.path.isdir(os.path.join(scratch, "out", "snapshots"))
+
+
+def write_extract_files(lines_table: str, folder: str, names: list[str] | None = None) -> list[str]:
+    """Write extract lines back out as text files (one per file name), return the names written."""
+    data = pq.read_table(lines_table).to_pylist()
+    files: dict[str, list[tuple[int, str]]] = {}
+    for r in data:
+        files.setdefault(r["file_name"], []).append((r["line_number"], r["line"]))
+    chosen = sorted(files) if names is None else names
+    for name in chosen:
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(files[name])) + "\n")
+    return sorted(files)
+
+
+def test_text_file_stream_restarts_to_batch_result(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.1")
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    os.makedirs(landing)
+    table = os.path.join(tables, "extract_lines.parquet")
+    names = write_extract_files(table, landing, [])
+    assert len(names) > 1
+    write_extract_files(table, landing, names[: len(names) // 2])
+    first = jobs.stream_ingest_extract_text(spark, landing, out_dir=out, max_files_per_trigger=1)
+    assert 0 < first.count()
+    write_extract_files(table, landing, names[len(names) // 2 :])
+    got = jobs.stream_ingest_extract_text(spark, landing, out_dir=out, max_files_per_trigger=1)
+    expected = duck_rows(duckdb_over(tables), expected_sql("ingest_extract_files"))
+    problem = diff(spark_rows(got), expected)
+    assert problem is None, problem
