@@ -73,23 +73,36 @@ def profile_market(actions: DataFrame, testing_year: int = 2016) -> DataFrame:
     )
 
 
-def pool_values(actions: DataFrame, training_year: int = 2015, testing_year: int = 2016, pool: DataFrame | None = None) -> DataFrame:
+def pool_and_prices(
+    actions: DataFrame, training_year: int = 2015, testing_year: int = 2016
+) -> tuple[DataFrame, DataFrame]:
+    """The pool and the testing market by pair and defaulted profile, from one base aggregate."""
+    base = vehicle_pair_base(actions, [training_year, testing_year], VEHICLE, extra=profile_columns())
+    footprints = base.where(
+        (F.col("fiscal_year") == training_year) & bic_condition() & has_combo()
+    ).select(VEHICLE, *COMBO).distinct()
+    market = base.where((F.col("fiscal_year") == testing_year) & has_combo()).groupBy(*COMBO, *PROFILE_NAMES).agg(
+        total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows")
+    )
+    return expand_profiles(footprints), market
+
+
+def pool_values(
+    actions: DataFrame,
+    training_year: int = 2015,
+    testing_year: int = 2016,
+    pool: DataFrame | None = None,
+    market: DataFrame | None = None,
+) -> DataFrame:
     """Every pool key priced by the testing market of its pair and defaulted profile; 0 if none.
 
-    Without a given ``pool``, footprints and market come from one base
-    aggregate of both years by (year, vehicle, pair, defaulted profile).
+    Without a given ``pool`` and ``market`` both come from one base aggregate
+    of the two years by (year, vehicle, pair, defaulted profile).
     """
-    if pool is None:
-        base = vehicle_pair_base(actions, [training_year, testing_year], VEHICLE, extra=profile_columns())
-        footprints = base.where(
-            (F.col("fiscal_year") == training_year) & bic_condition() & has_combo()
-        ).select(VEHICLE, *COMBO).distinct()
-        pool = expand_profiles(footprints)
-        market = base.where((F.col("fiscal_year") == testing_year) & has_combo()).groupBy(*COMBO, *PROFILE_NAMES).agg(
-            total_dollars("dollars").alias("dollars"), F.sum("rows").cast("bigint").alias("rows")
-        )
-    else:
-        market = profile_market(actions, testing_year)
+    if pool is None or market is None:
+        built_pool, built_market = pool_and_prices(actions, training_year, testing_year)
+        pool = built_pool if pool is None else pool
+        market = built_market if market is None else market
     priced = lookup_totals(pool, market, [*COMBO, *PROFILE_NAMES], dollars=["dollars"], counts=["rows"])
     return priced.select(VEHICLE, *COMBO, *PROFILE_NAMES, "add_key", "dollars", "rows")
 

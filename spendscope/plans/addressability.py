@@ -72,7 +72,8 @@ def addressable_spend_report(
     prepared = write_table(
         prepare_transactions(actions, training_year, testing_year), f"{out_dir}/prepared", ["split"]
     )
-    write_table(summaries.category_totals(actions, training_year), f"{out_dir}/category_totals")
+    training = prepared.where(prepared.split == "training")
+    write_table(summaries.category_totals(training, training_year), f"{out_dir}/category_totals")
     return ops.addressable_spend_report(prepared, vehicle, training_year, testing_year)
 
 

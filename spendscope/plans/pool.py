@@ -75,6 +75,8 @@ def pool_value_report(
     """Build and price the pool, write both tables, and summarise each vehicle."""
     out_dir = out_dir or job_dir(spark, "pool_value_report")
     actions = read_actions(spark, tables_dir)
-    pool = write_table(ops.addressability_pool(actions, training_year), f"{out_dir}/pool")
-    priced = write_table(ops.pool_values(actions, training_year, testing_year, pool=pool), f"{out_dir}/pool_values")
+    pool, market = ops.pool_and_prices(actions, training_year, testing_year)
+    pool = write_table(pool, f"{out_dir}/pool")
+    priced = ops.pool_values(actions, training_year, testing_year, pool=pool, market=market)
+    priced = write_table(priced, f"{out_dir}/pool_values")
     return ops.pool_value_report(priced)

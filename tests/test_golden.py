@@ -112,3 +112,14 @@ def test_wide_matrices(spark, golden):
     assert values[1]["ALPHA_O_NO_NO"] == Decimal("330.00")
     assert values[0]["ALPHA_O_YES_YES"] == Decimal("0.00")
     assert values[1]["BETA_S_NO_NO"] is None
+
+
+def test_report_writes_split_and_chart_data(spark, golden, tmp_path):
+    out = str(tmp_path / "report")
+    row = one(addressability.addressable_spend_report(spark, golden, "ALPHA", out_dir=out))
+    assert (row["training_rows"], row["testing_rows"], row["footprint_combos"]) == (5, 9, 2)
+    assert (row["contract_total"], row["addressable_dollars"]) == (Decimal("355.00"), Decimal("924.00"))
+    chart = {r["level_1_category"]: r["cat_total"] for r in spark.read.parquet(f"{out}/category_totals").collect()}
+    assert chart == {"IT": Decimal("250.00"), "Services": Decimal("105.00")}
+    splits = {r["split"]: r["count"] for r in spark.read.parquet(f"{out}/prepared").groupBy("split").count().collect()}
+    assert splits == {"training": 5, "testing": 9}
