@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions import COMBO, PROFILES, add_key, has_combo, in_fiscal_year, profile_rows
+from spendscope.functions import COMBO, PROFILES, add_key, has_combo, profile_rows
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.operators.addressability import bic_condition, footprint, profile_columns, vehicle_pair_base
 
@@ -63,16 +63,6 @@ def pool_lookup(
     )
 
 
-def profile_market(actions: DataFrame, testing_year: int = 2016) -> DataFrame:
-    """Testing-year dollars and rows per pair and defaulted profile."""
-    return (
-        actions.where(in_fiscal_year(testing_year) & has_combo())
-        .select(*COMBO, "dollars_obligated", *[c.alias(n) for n, c in profile_columns().items()])
-        .groupBy(*COMBO, *PROFILE_NAMES)
-        .agg(F.sum("dollars_obligated").alias("dollars"), F.count(F.lit(1)).alias("rows"))
-    )
-
-
 def pool_and_prices(
     actions: DataFrame, training_year: int = 2015, testing_year: int = 2016
 ) -> tuple[DataFrame, DataFrame]:
