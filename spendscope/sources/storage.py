@@ -9,7 +9,6 @@ touches what another run wrote.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    Only a local-mode session without either gets a new folder of its own; a
-    cluster session without one is an error, never a machine-local folder.
-
-    Also makes it the checkpoint folder of the context, so that
+    Without either, it is a folder in the warehouse, which executors share as
+    well. Also makes it the checkpoint folder of the context, so that
     ``DataFrame.checkpoint()`` writes there.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -29,13 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        # One machine runs every task, so a folder of its own is shared by all of them.
-        folder = tempfile.mkdtemp(prefix="spendscope-")
     if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
-        )
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     folder = folder.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
@@ -57,10 +49,11 @@ def write_table(
 
     Overwriting makes a rerun over the same input leave the table unchanged.
     Reading back returns a DataFrame whose lineage starts at the written
-    files, so later steps do not recompute the job.
+    files, so later steps do not recompute the job. The schema is given, so a
+    table without rows can be read as well.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
