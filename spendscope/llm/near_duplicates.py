@@ -24,11 +24,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.llm.graph import connected_components
+from spendscope.llm.urls import build_filter
 from spendscope.llm.words import mix, shingles_of, slices, words_of
 from spendscope.sources.storage import job_dir, write_table
 
@@ -36,6 +39,8 @@ BANDS, ROWS = 32, 5
 SKETCH_WORDS = 4  #: 64 coordinates each, of which a sketch keeps one bit
 #: Differing sketch bits beyond which a similarity of 0.75 has a chance of about one in a million.
 SKETCH_MOST = 58
+#: Documents that a filter of 8 MB tells from others at one mistake in a hundred.
+FILTER_KEYS = 7_000_000
 
 
 def permute(x: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -105,12 +110,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids.slice(start, end - start), lists], names=["id", "shingles"])
 
 
+def _sets_of(docs: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
+    """Shingle sets of the ``wanted(id)`` documents, and maybe of some others.
+
+    A Bloom filter of at most 8 MB keeps the texts of other documents from being
+    moved or split. Past some millions of wanted documents it lets more of the others through.
+    """
+    wanted = write_table(wanted.select(F.xxhash64("id").alias("hash")).distinct(), f"{path}-ids")
+    level = build_filter(wanted, min(wanted.count(), FILTER_KEYS), 0.01, 1)
+    holds = F.pandas_udf(lambda x: pd.Series(level.holds(x.to_numpy(dtype=np.int64).view(np.uint64))), T.BooleanType())
+    docs = docs.where(holds(F.xxhash64("doc_id")))
+    return write_table(docs.mapInArrow(_sets, "id bigint, shingles array<bigint>"), path)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
     """The ``pairs(a, b)`` whose full sets are similar enough."""
     pairs = write_table(pairs, f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>")
-    sets = write_table(sets, f"{folder}/sets")
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), f"{folder}/sets")
     both = pairs.join(sets.selectExpr("id AS a", "shingles AS x"), "a").join(sets.selectExpr("id AS b", "shingles AS y"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("total"))
     return write_table(common.where(F.expr(f"100L * n >= {percent}L * (total - n)")).select("a", "b"), f"{folder}/links")
@@ -177,9 +193,8 @@ def _across(members: DataFrame, found: DataFrame, docs: DataFrame, percent: int,
     members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = write_table(members.join(mixed.where("low <> high").select("bucket"), "bucket"), f"{folder}/mixed")
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>")
-    shingles = write_table(sets, f"{folder}/mixed-sets").select("id", F.explode("shingles").alias("shingle"))
+    sets = _sets_of(docs, members.select("id"), f"{folder}/mixed-sets").join(members.select("id"), "id", "left_semi")
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     several = shingles.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     shared = shingles.join(several.select("shingle"), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
     shared = write_table(shared, f"{folder}/shared")
