@@ -11,7 +11,7 @@ task and its pairs are not listed. Instead
 1. documents with equal sets become one,
 2. each document is compared with the most typical member of its buckets,
 3. only where a bucket still holds several components, pairs across components
-   are looked at, and of these only pairs that their sizes, their sketches and
+   are looked at, and of these only pairs that their sizes, sketches, bitmaps and
    the number of shingles they share with any other document leave possible.
 
 Every link is confirmed on the full sets. Two documents at the threshold miss
@@ -39,6 +39,8 @@ BANDS, ROWS = 32, 5
 SKETCH_WORDS = 4  #: 64 coordinates each, of which a sketch keeps one bit
 #: Differing sketch bits beyond which a similarity of 0.75 has a chance of about one in a million.
 SKETCH_MOST = 58
+#: Numbers of 64 bits that show which hash values a set has. What one set shows and another doesn't, the other lacks.
+BITMAP_WORDS = 16
 #: Documents that a filter of 8 MB tells from others at one mistake in a hundred.
 FILTER_KEYS = 7_000_000
 
@@ -94,7 +96,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands[full] = keys
                 bits = np.packbits((mix(signed.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1)
                 sketch[full] = np.ascontiguousarray(bits).view(np.uint64)
-            lists = {"bands": bands, "sketch": sketch}
+            shown = np.zeros((end - start, 64 * BITMAP_WORDS), dtype=bool)
+            shown[np.repeat(np.arange(end - start), counts), hashes % np.uint64(64 * BITMAP_WORDS)] = True
+            lists = {"bands": bands, "sketch": sketch, "shown": np.packbits(shown, axis=1).view(np.uint64)}
             columns = [ids.slice(start, end - start), pa.array(counts.astype(np.int64)), *(pa.array(x.view(np.int64)) for x in prints)]
             for x in lists.values():
                 columns.append(pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), pa.array(x.ravel().view(np.int64))))
@@ -144,7 +148,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     spark = documents.sparkSession
     folder = job_dir(spark, "near-duplicates")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, sketch array<bigint>")
+    signed = docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, sketch array<bigint>, shown array<bigint>")
     signed = write_table(signed, f"{folder}/signed")
 
     # Documents with equal sets: the smallest id stands for all.
@@ -152,7 +156,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id"))
     classes = write_table(classes, f"{folder}/classes")
     firsts = signed.join(classes.select("id"), signed.doc_id == F.col("id"), "left_semi")
-    firsts = firsts.selectExpr("doc_id AS id", "n_shingles AS n", "bands", "sketch").dropDuplicates(["id"])
+    firsts = firsts.selectExpr("doc_id AS id", "n_shingles AS n", "bands", "sketch", "shown").dropDuplicates(["id"])
 
     # Members of buckets that hold several, each with how crowded its buckets are.
     members = firsts.select("id", F.explode("bands").alias("bucket"))
@@ -163,9 +167,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     members = members.select("bucket", "id").join(facts, "id")
 
     # Each member with the most typical one of its bucket.
-    first = F.max(F.struct("typical", (-F.col("id")).alias("id"), "n", "sketch")).alias("first")
-    leaders = members.groupBy("bucket").agg(first).selectExpr("bucket", "-first.id AS b", "first.n AS m", "first.sketch AS sketch_b")
-    stars = members.withColumnsRenamed({"id": "a", "sketch": "sketch_a"}).join(leaders, "bucket").where("a <> b")
+    first = F.max(F.struct("typical", (-F.col("id")).alias("id"), "n", "sketch", "shown")).alias("first")
+    leaders = members.groupBy("bucket").agg(first).selectExpr("bucket", "-first.id AS b", "first.n AS m", "first.sketch AS sketch_b", "first.shown AS shown_b")
+    stars = members.withColumnsRenamed({"id": "a", "sketch": "sketch_a", "shown": "shown_a"}).join(leaders, "bucket").where("a <> b")
     stars = stars.where(_possible(percent)).select("a", "b").distinct()
     links = _confirmed(stars, docs, percent, f"{folder}/stars")
     found = write_table(connected_components(links), f"{folder}/components")
@@ -179,9 +183,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def _possible(percent: int) -> str:
-    """Condition under which documents of n and m shingles may be similar, by their sizes and sketches."""
+    """Condition under which documents of n and m shingles may be similar, by their sizes, sketches and bitmaps."""
     differing = " + ".join(f"bit_count(sketch_a[{k}] ^ sketch_b[{k}])" for k in range(SKETCH_WORDS))
-    return f"100L * least(n, m) >= {percent}L * greatest(n, m) AND {differing} <= {SKETCH_MOST}"
+    only_a = " + ".join(f"bit_count(shown_a[{k}] & ~shown_b[{k}])" for k in range(BITMAP_WORDS))
+    only_b = " + ".join(f"bit_count(shown_b[{k}] & ~shown_a[{k}])" for k in range(BITMAP_WORDS))
+    common = f"least(n - ({only_a}), m - ({only_b}))"  # at most
+    return f"100L * least(n, m) >= {percent}L * greatest(n, m) AND {differing} <= {SKETCH_MOST} AND {100 + percent}L * {common} >= {percent}L * (n + m)"
 
 
 def _across(members: DataFrame, found: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -199,8 +206,8 @@ def _across(members: DataFrame, found: DataFrame, docs: DataFrame, percent: int,
     shared = shingles.join(several.select("shingle"), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
     shared = write_table(shared, f"{folder}/shared")
     able = members.join(shared, "id").where(f"100L * shared >= {percent}L * n").drop("typical")
-    a = able.withColumnsRenamed({"id": "a", "sketch": "sketch_a", "component": "of_a", "shared": "shared_a"})
-    b = able.withColumnsRenamed({"id": "b", "n": "m", "sketch": "sketch_b", "component": "of_b", "shared": "shared_b"})
+    a = able.withColumnsRenamed({"id": "a", "sketch": "sketch_a", "shown": "shown_a", "component": "of_a", "shared": "shared_a"})
+    b = able.withColumnsRenamed({"id": "b", "n": "m", "sketch": "sketch_b", "shown": "shown_b", "component": "of_b", "shared": "shared_b"})
     most = "least(shared_a, shared_b)"
     possible = F.expr(f"of_a < of_b AND 100L * {most} >= {percent}L * (n + m - {most}) AND {_possible(percent)}")
     pairs = a.join(b, (a.bucket == b.bucket) & possible).select("a", "b").distinct()
