@@ -12,6 +12,7 @@ true/false are converted, everything else stays text.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,14 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
-def _value(text: str):
-    if text.lower() in ("true", "false"):
+def _value(text: str, declared: str):
+    """``text`` as the type that a job declares: a flag, a number, a comma-separated list, or the text itself."""
+    if "Sequence" in declared or "list" in declared or "tuple" in declared:
+        parts = text.split(",")
+        return [int(x) for x in parts] if "int" in declared else parts
+    if "bool" in declared:
         return text.lower() == "true"
-    try:
-        return int(text)
-    except ValueError:
-        return text
+    return int(text) if "int" in declared else text
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -49,7 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"spendscope-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
+    job = find_job(args.job)
+    declared = inspect.signature(job).parameters
+    if unknown := params.keys() - declared.keys():
+        raise SystemExit(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    result = job(spark, args.tables_dir, **{k: _value(v, str(declared[k].annotation)) for k, v in params.items()})
     result.write.mode("overwrite").parquet(args.output)
 
 

@@ -28,7 +28,7 @@ from spendscope.functions import (
 )
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.operators.prepare import set_aside_condition
-from spendscope.sources.storage import shared_dir
+from spendscope.sources.storage import job_dir, shared_dir, write_table
 
 
 
@@ -170,9 +170,11 @@ def market_transactions(
     """Every testing-year row, on any vehicle or none, whose pair is in the footprint.
 
     A left semi join: each row appears as often as it occurs, whatever the
-    footprint's size. AQE broadcasts the footprint when it is measured small.
+    footprint's size. The footprint is written first, so Spark knows its size
+    and broadcasts it if it is small, before any testing-year row is shuffled.
     """
     keys = footprint(actions, training_year, vehicle=vehicle).select(*COMBO)
+    keys = write_table(keys, f"{job_dir(actions.sparkSession, 'market-transactions')}/footprint")
     return (
         actions.where(in_fiscal_year(testing_year) & has_combo())
         .join(keys, COMBO, "left_semi")
@@ -588,20 +590,10 @@ def footprint_overlap(actions: DataFrame, training_year: int = 2015) -> DataFram
         .groupBy("vehicles")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    pairs = sets.select(
-        "shared",
-        F.inline(
-            F.flatten(
-                F.transform(
-                    "vehicles",
-                    lambda a, i: F.transform(
-                        F.slice("vehicles", i + 2, F.size("vehicles")),
-                        lambda b: F.struct(a.alias("vehicle_a"), b.alias("vehicle_b")),
-                    ),
-                )
-            )
-        ),
-    )
+    # Pairs leave row by row, so no row holds all pairs of a set.
+    firsts = sets.select("shared", "vehicles", F.posexplode("vehicles").alias("i", "vehicle_a"))
+    later = F.slice("vehicles", F.col("i") + 2, F.size("vehicles"))
+    pairs = firsts.select("shared", "vehicle_a", F.explode(later).alias("vehicle_b"))
     shared = pairs.groupBy("vehicle_a", "vehicle_b").agg(F.sum("shared").cast("bigint").alias("shared_combos"))
     a = sizes.select(F.col("official_bic_contract").alias("vehicle_a"), F.col("combos").alias("a_combos"))
     b = sizes.select(F.col("official_bic_contract").alias("vehicle_b"), F.col("combos").alias("b_combos"))

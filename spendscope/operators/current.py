@@ -10,9 +10,9 @@ re-delivered copies, ever lands whole in one task:
 1. the narrow columns (action key, last_modified_ts, record_id) are reduced
    to the winning version per action; partial aggregation collapses a hot
    action map-side, and only narrow rows are sorted;
-2. the full rows are semi-joined to the winners (AQE splits a skewed
-   partition of this join), and identical re-delivered copies collapse in a
-   hash ``distinct``, again partially before the shuffle.
+2. identical re-delivered copies collapse in a hash ``distinct``, which leaves
+   one row of them per task before the shuffle, and the rest is semi-joined to
+   the winners (AQE splits a skewed partition of this join).
 
 A ranking window over the full rows is about 1.4x faster when every action
 has few versions, but it sorts every row of an action in one task.
@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from spendscope.schema import ACTION_COLUMNS, ACTION_KEY
 from spendscope.sources.storage import shared_dir
 
-BUCKET = "bucket"
+BUCKET, BUCKETS = "bucket", "buckets"
 
 
 def current_actions(actions: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def current_actions(actions: DataFrame, columns: list[str] | None = None) -> Dat
     )
     return (
         actions.select(*columns)
-        .join(winners, [*ACTION_KEY, "last_modified_ts", "record_id"], "left_semi")
         .distinct()
+        .join(winners, [*ACTION_KEY, "last_modified_ts", "record_id"], "left_semi")
     )
 
 
@@ -80,7 +80,9 @@ def merge_current_actions(
 ) -> DataFrame:
     """Upsert ``incoming`` versions into the current-actions table at ``table_path``.
 
-    The table is partitioned by a hash bucket of the action key. Only buckets
+    The table is partitioned by a hash bucket of the action key. ``buckets``
+    is their number in a new table; it is kept in the table's folders, and
+    later merges go by it whatever they ask for. Only buckets
     that receive incoming actions are read, reduced together with the new
     versions and rewritten (dynamic partition overwrite); the others are not
     touched. A stored row is replaced only by a newer version, so replaying
@@ -89,13 +91,19 @@ def merge_current_actions(
     never reads the files it replaces.
     """
     spark = incoming.sparkSession
-    fresh = with_bucket(current_actions(incoming), buckets)
     try:
         stored = spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
-    if stored is None:
-        _by_bucket(fresh, buckets, files_per_bucket).write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+    kept = stored.select(BUCKETS).first() if stored is not None else None
+    buckets = kept[0] if kept else buckets
+    fresh = with_bucket(current_actions(incoming), buckets)
+    layout = [BUCKETS, BUCKET]
+    if kept is None:
+        rows = _by_bucket(fresh, buckets, files_per_bucket).withColumn(BUCKETS, F.lit(buckets))
+        rows.write.mode("overwrite").partitionBy(*layout).parquet(table_path)
     else:
         shared_dir(spark)
         touched = fresh.select(BUCKET).distinct()
@@ -103,9 +111,10 @@ def merge_current_actions(
         merged = with_bucket(current_actions(old.unionByName(fresh.select(*ACTION_COLUMNS, BUCKET))), buckets)
         merged = _by_bucket(merged, buckets, files_per_bucket).checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            merged.withColumn(BUCKETS, F.lit(buckets))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
+            .partitionBy(*layout)
             .parquet(table_path)
         )
     # Drop the session's cached file listing of the rewritten buckets.

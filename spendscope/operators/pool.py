@@ -127,9 +127,11 @@ def pool_value_report(priced: DataFrame) -> DataFrame:
 
 
 def matrix_labels(vehicles: Sequence[str]) -> list[str]:
-    """Column labels ``vehicle_size_women_veteran``: vehicles in the given order,
-    profiles in matrix order within each vehicle."""
-    return [f"{v}_{s}_{w}_{t}" for v in vehicles for s, w, t in PROFILES]
+    """Column labels ``number_vehicle_size_women_veteran``: vehicles in the given order,
+    profiles in matrix order within each vehicle.
+
+    The vehicle's number keeps names apart that differ by case only."""
+    return [f"{i}_{v}_{s}_{w}_{t}" for i, v in enumerate(vehicles, 1) for s, w, t in PROFILES]
 
 
 def _wide(long: DataFrame, value: str, vehicles: Sequence[str]) -> DataFrame:
@@ -138,7 +140,8 @@ def _wide(long: DataFrame, value: str, vehicles: Sequence[str]) -> DataFrame:
     Cell ``position`` numbers the pairs of each column in pair order; a column
     shorter than the longest is NULL-padded by the pivot.
     """
-    label = F.concat_ws("_", VEHICLE, *PROFILE_NAMES)
+    number = F.array_position(F.array(*map(F.lit, vehicles)), F.col(VEHICLE)).cast("string")
+    label = F.concat_ws("_", number, VEHICLE, *PROFILE_NAMES)
     w = Window.partitionBy(VEHICLE, *PROFILE_NAMES).orderBy(*COMBO)
     cells = long.where(F.col(VEHICLE).isin(list(vehicles))).select(
         label.alias("label"), F.row_number().over(w).alias("position"), F.col(value).alias("value")

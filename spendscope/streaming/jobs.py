@@ -44,13 +44,14 @@ def feed(
 ) -> DataFrame:
     """A Parquet file stream over the files of ``table`` in ``source_dir``.
 
-    Files named ``table.parquet`` or ``table*.parquet`` are picked up in
-    arrival order; new files dropped into the folder arrive as new batches.
+    The table is ``table.parquet``, a file or a folder of part files, or files
+    named ``table-<number>.parquet``. They are picked up in arrival order; new
+    files arrive as new batches.
     """
-    reader = spark.readStream.schema(table_schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(table_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}{{.parquet,-[0-9]*.parquet}}")
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

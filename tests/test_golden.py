@@ -101,17 +101,17 @@ def test_set_aside_rollup_all_false_equals_matrix(spark, golden):
 def test_wide_matrices(spark, golden):
     keys = pool.key_matrix(spark, golden).orderBy("position").collect()
     values = pool.value_matrix(spark, golden).orderBy("position").collect()
-    labels = [f"{v}_{s}_{w}_{t}" for v in ("ALPHA", "BETA") for s in ("O", "S") for w in ("YES", "NO") for t in ("YES", "NO")]
+    labels = [f"{v}_{s}_{w}_{t}" for v in ("1_ALPHA", "2_BETA") for s in ("O", "S") for w in ("YES", "NO") for t in ("YES", "NO")]
     assert keys[0].__fields__ == ["position", *labels]
     assert [r["position"] for r in keys] == [1, 2]
-    assert keys[0]["ALPHA_O_NO_NO"] == "D302_541512_O_NO_NO"
-    assert keys[1]["ALPHA_O_NO_NO"] == "R408_541611_O_NO_NO"
-    assert keys[0]["BETA_S_NO_NO"] == "7030_511210_S_NO_NO"
-    assert keys[1]["BETA_S_NO_NO"] is None
-    assert values[0]["ALPHA_O_NO_NO"] == Decimal("69.00")
-    assert values[1]["ALPHA_O_NO_NO"] == Decimal("330.00")
-    assert values[0]["ALPHA_O_YES_YES"] == Decimal("0.00")
-    assert values[1]["BETA_S_NO_NO"] is None
+    assert keys[0]["1_ALPHA_O_NO_NO"] == "D302_541512_O_NO_NO"
+    assert keys[1]["1_ALPHA_O_NO_NO"] == "R408_541611_O_NO_NO"
+    assert keys[0]["2_BETA_S_NO_NO"] == "7030_511210_S_NO_NO"
+    assert keys[1]["2_BETA_S_NO_NO"] is None
+    assert values[0]["1_ALPHA_O_NO_NO"] == Decimal("69.00")
+    assert values[1]["1_ALPHA_O_NO_NO"] == Decimal("330.00")
+    assert values[0]["1_ALPHA_O_YES_YES"] == Decimal("0.00")
+    assert values[1]["2_BETA_S_NO_NO"] is None
 
 
 def test_report_writes_split_and_chart_data(spark, golden, tmp_path):
