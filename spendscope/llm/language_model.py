@@ -404,7 +404,9 @@ def score_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
         ranks = file.read()
     folder = job_dir(documents.sparkSession, "language-model")
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    parts = write_table(documents.where("doc_id IS NOT NULL").mapInArrow(_parts(ranks), PART), f"{folder}/parts")
+    cut = documents.where("doc_id IS NOT NULL").mapInArrow(_parts(ranks), PART)
+    cut.write.option("compression", "zstd").parquet(f"{folder}/parts")
+    parts = documents.sparkSession.read.schema(cut.schema).parquet(f"{folder}/parts")
     counts = parts.select(F.explode(F.arrays_zip("hashes", "uses")).alias("x")).where("x.uses > 0").groupBy("x.hashes").agg(F.sum("x.uses").alias("n"))
     counts = write_table(counts.withColumnRenamed("hashes", "hash"), f"{folder}/counts")
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
