@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Runs of text whose ids a worker keeps; the memory is emptied when it is full.
-KEPT_RUNS = 1 << 19
+KEPT_RUNS = 1 << 18
 
 
 def byte_letters() -> list[str]:
