@@ -3,8 +3,9 @@
 A text is split into pieces by the vocabulary's pattern, each piece becomes a
 doubly linked list of byte symbols, and a priority queue of merge ranks joins
 neighbours, skipping entries whose symbols have changed since they were queued.
-That keeps a piece of n symbols at n log n steps however long it is. Decoding
-concatenates the vocabulary's strings and reads them as UTF-8.
+That keeps a piece of n symbols at n log n steps however long it is. Short
+pieces are merged many at a time, each with a list and a queue of its own in the
+columns of numpy arrays. Decoding concatenates the vocabulary's strings and reads them as UTF-8.
 
 Ids equal those of the ``tokenizers`` library for the same file, except for
 letters that Unicode gained after that library's tables were made.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -26,12 +27,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendscope.llm.words import slices
+
 #: Contractions, letters, digits and other signs with one leading space, then white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Runs of text whose ids a worker keeps; the memory is emptied when it is full.
 KEPT_RUNS = 1 << 18
 
+#: Bytes up to which pieces are merged side by side, and how many pieces at a time.
+SHORT, TOGETHER = 32, 4096
+
+#: Queue entry of neighbours that don't merge, after all others.
+EMPTY = 1 << 40
+
 
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in vocabulary strings."""
@@ -52,6 +61,11 @@ class ByteBpe:
         #: Rank of each mergeable pair of ids, packed into one number, and the id that each rank makes.
         self.ranks = {vocab[left] << 20 | vocab[right]: rank for rank, (left, right) in enumerate(pairs)}
         self.merged = [vocab[left + right] for left, right in pairs]
+        #: The same for numpy: pairs in order, with a last one that is never asked for.
+        pairs_in_order = sorted(self.ranks)
+        self.pairs = np.array([*pairs_in_order, 1 << 62])
+        self.pair_ranks = np.array([*map(self.ranks.get, pairs_in_order), 0])
+        self.made = np.array(self.merged)
         added = {x["content"]: x["id"] for x in parts.get("added_tokens") or []}
         self.added = added
         self.at_added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
@@ -61,7 +75,8 @@ class ByteBpe:
         self.pattern = regex.compile(PIECES)
         self.spaces = re.compile(r" \s|\s |^ | $")
         self.between = regex.compile(r"(?<=\S) (?=\S)")
-        self.kept: dict[str, list[int]] = {}
+        self.fixed = {" " + token: np.int32(i).tobytes() for token, i in added.items()}
+        self.kept: dict[str, bytes] = dict(self.fixed)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """The ids left when no neighbours can be merged, lowest rank first, leftmost first among equals."""
@@ -92,47 +107,99 @@ class ByteBpe:
                     heappush(queue, found << 32 | h)
         return [x for x in symbols if x >= 0]
 
-    def encode_run(self, run: str) -> list[int]:
-        """Ids of a run of text, remembered for short runs."""
-        ids, kept = [], self.kept
-        if len(kept) >= KEPT_RUNS:
-            kept.clear()
-        pieces = self.pattern.findall(run)
-        for piece in pieces:
-            found = kept.get(piece)
-            if found is None:
-                found = self.merge([self.byte_ids[b] for b in piece.encode()])
-                if len(piece) <= 64:
-                    kept[piece] = found
-            ids += found
-        if len(run) <= 64 and len(pieces) > 1:
-            kept[run] = ids
-        return ids
-
-    def encode_plain(self, text: str) -> list[int]:
-        """Ids of a text without added tokens.
+    def entries(self, left: np.ndarray, right: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Queue entries of neighbours: their merge's rank, then the place of the left one."""
+        pair = left << 20 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at] * SHORT + slot, EMPTY)
+
+    def merge_together(self, pieces: list[bytes]) -> list[bytes]:
+        """What ``merge`` leaves of each of many short pieces, as 32-bit numbers.
+
+        Every piece is a column with its own linked list and its own queue, and
+        each turn takes the first entry of all queues.
+        """
+        size = max(map(len, pieces))
+        place = np.arange(size + 1)[:, None]
+        signs = np.frombuffer(b"".join([x.ljust(size + 1, b"\0") for x in pieces]), dtype=np.uint8).reshape(-1, size + 1).T
+        symbols = np.where(place < np.array([*map(len, pieces)]), np.array(self.byte_ids)[signs], -1)
+        after, before = np.broadcast_to(place + 1, symbols.shape).copy(), np.broadcast_to(place - 1, symbols.shape).copy()
+        queue = self.entries(symbols[:-1], symbols[1:], place[:-1])
+        queue = np.vstack([queue, np.full((1, len(pieces)), EMPTY)])
+        while True:
+            first = queue.min(axis=0)
+            piece = np.flatnonzero(first < EMPTY)
+            if not len(piece):
+                break
+            rank, i = np.divmod(first[piece], SHORT)
+            queue[i, piece] = EMPTY
+            fresh = symbols[i, piece] >= 0  # others are stale: the symbol has gone into the one before it
+            piece, rank, i = piece[fresh], rank[fresh], i[fresh]
+            j, h = after[i, piece], before[i, piece]
+            k = after[j, piece]
+            symbols[i, piece] = new = self.made[rank]
+            symbols[j, piece] = -1
+            after[i, piece], before[k, piece] = k, i
+            queue[i, piece] = self.entries(new, symbols[k, piece], i)
+            queue[h, piece] = self.entries(symbols[h, piece], new, h)  # before the first symbol stands the empty last place
+        symbols = symbols.T
+        left = symbols >= 0
+        ids = symbols[left].astype(np.int32).tobytes()
+        ends = (np.cumsum(left.sum(axis=1)) * 4).tolist()
+        return [ids[start:end] for start, end in pairwise([0, *ends])]
+
+    def learn(self, runs: set[str]) -> None:
+        """Remember the ids of ``runs``."""
+        words = {run for run in runs if run.isalpha()}  # of one piece each
+        found = {run: self.pattern.findall(run[1:] if run[0] == " " else " " + run) for run in runs - words}
+        coded = {piece: piece.encode() for piece in {" " + x for x in words}.union(*found.values())}
+        short = sorted((x for x, data in coded.items() if len(data) < SHORT), key=lambda x: len(coded[x]))
+        ids = {x: np.array(self.merge([self.byte_ids[b] for b in data]), dtype=np.int32).tobytes() for x, data in coded.items() if len(data) >= SHORT}
+        for start in range(0, len(short), TOGETHER):
+            part = short[start : start + TOGETHER]
+            ids.update(zip(part, self.merge_together([coded[x] for x in part])))
+        self.kept.update({run: ids[" " + run] for run in words})
+        self.kept.update({run: b"".join([ids[x] for x in pieces]) for run, pieces in found.items()})
+
+    def runs_of(self, text: str) -> list[str]:
+        """Cut a text into runs that can be encoded, and remembered, alone.
 
         A piece always starts at a space between two other signs, so the text
-        is cut there into runs that can be encoded, and remembered, alone.
+        is cut there. A run that follows such a space is given without it; one
+        that doesn't, like the first, is given with a space too many. Runs of
+        the first kind never start with a space, so the two can't be confused.
         """
-        first, *more = text.split(" ") if not self.spaces.search(text) else self.between.split(text)
-        kept = self.kept
-        ids = list(kept.get(first) or self.encode_run(first))
-        for run in more:
-            run = " " + run
-            ids += kept.get(run) or self.encode_run(run)
-        return ids
+        runs, start = [], 0
+        for found in [*self.at_added.finditer(text), None] if self.at_added else [None]:
+            plain = text[start : found.start() if found else len(text)]
+            first, *more = self.between.split(plain) if self.spaces.search(plain) else plain.split(" ")
+            runs.append(" " + first)
+            runs += more
+            if found:
+                runs.append(" " + found[0])
+                start = found.end()
+        return runs
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Token ids of each text; strings of added tokens become their own ids, a null text has none."""
+        out = []
+        for start, end in slices(texts):
+            cut = [self.runs_of(x or "") for x in texts[start:end]]
+            needed = set().union(*cut)
+            new = needed - self.kept.keys()
+            if len(self.kept) + len(new) > KEPT_RUNS:
+                self.kept = dict(self.fixed)
+                new = needed - self.kept.keys()
+            self.learn(new)
+            out += [np.frombuffer(b"".join([self.kept[x] for x in runs]), dtype=np.int32) for runs in cut]
+            for run in new:
+                if len(run) > 64:
+                    del self.kept[run]
+        return out
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of ``text``; strings of added tokens become their own ids."""
-        ids: list[int] = []
-        start = 0
-        for found in self.at_added.finditer(text) if self.at_added else ():
-            ids += self.encode_plain(text[start : found.start()])
-            ids.append(self.added[found[0]])
-            start = found.end()
-        ids += self.encode_plain(text[start:])
-        return np.array(ids, dtype=np.int32)
+        """Token ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
@@ -158,7 +225,7 @@ def encode(text: Column, definition: str) -> Column:
     @F.pandas_udf(T.ArrayType(T.IntegerType(), False))
     def ids_of(texts: pd.Series) -> pd.Series:
         bpe = vocabulary(definition)
-        return pd.Series([bpe.encode(x or "") for x in texts], dtype=object)
+        return pd.Series(bpe.encode_all(texts.tolist()), dtype=object)
 
     return ids_of(text)
 
