@@ -21,13 +21,13 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.words import slices
+from spendscope.llm.words import list_column, text_parts
 
 #: Contractions, letters, digits and other signs with one leading space, then white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -35,6 +35,9 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Runs of text whose ids a worker keeps; the memory is emptied when it is full.
 KEPT_RUNS = 1 << 18
 
+#: Bytes of text whose new runs are merged together.
+PART_BYTES = 1 << 21
+
 #: Bytes up to which pieces are merged side by side, and how many pieces at a time.
 SHORT, TOGETHER = 32, 4096
 
@@ -180,26 +183,24 @@ class ByteBpe:
                 start = found.end()
         return runs
 
-    def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; strings of added tokens become their own ids, a null text has none."""
-        out = []
-        for start, end in slices(texts):
-            cut = [self.runs_of(x or "") for x in texts[start:end]]
-            needed = set().union(*cut)
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Token ids of each text, as 32-bit numbers; strings of added tokens become their own ids, a null text has none."""
+        cut = [self.runs_of(x or "") for x in texts]
+        needed = set().union(*cut)
+        new = needed - self.kept.keys()
+        if len(self.kept) + len(new) > KEPT_RUNS:
+            self.kept = dict(self.fixed)
             new = needed - self.kept.keys()
-            if len(self.kept) + len(new) > KEPT_RUNS:
-                self.kept = dict(self.fixed)
-                new = needed - self.kept.keys()
-            self.learn(new)
-            out += [np.frombuffer(b"".join([self.kept[x] for x in runs]), dtype=np.int32) for runs in cut]
-            for run in new:
-                if len(run) > 64:
-                    del self.kept[run]
+        self.learn(new)
+        out = [b"".join([self.kept[x] for x in runs]) for runs in cut]
+        for run in new:
+            if len(run) > 64:
+                del self.kept[run]
         return out
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of one text."""
-        return self.encode_all([text])[0]
+        return np.frombuffer(self.encode_all([text])[0], dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
@@ -222,10 +223,14 @@ def read_definition(path: str) -> str:
 def encode(text: Column, definition: str) -> Column:
     """Token ids of a text column as ``array<int>``; a null or empty text has none."""
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType(), False))
-    def ids_of(texts: pd.Series) -> pd.Series:
-        bpe = vocabulary(definition)
-        return pd.Series(bpe.encode_all(texts.tolist()), dtype=object)
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def ids_of(column: pa.Array) -> pa.Array:
+        bpe, parts, counts = vocabulary(definition), [], []
+        for _, _, texts in text_parts(column, PART_BYTES):
+            found = bpe.encode_all(texts)
+            counts += [len(x) // 4 for x in found]
+            parts.append(np.frombuffer(b"".join(found), dtype=np.int32))
+        return list_column(parts, counts)
 
     return ids_of(text)
 
@@ -233,9 +238,9 @@ def encode(text: Column, definition: str) -> Column:
 def decode(ids: Column, definition: str) -> Column:
     """Text of a column of token ids; null or no ids give the empty text."""
 
-    @F.pandas_udf(T.StringType())
-    def text_of(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.StringType())
+    def text_of(column: pa.Array) -> pa.Array:
         bpe = vocabulary(definition)
-        return pd.Series([bpe.decode(() if x is None else x.tolist()) for x in rows], dtype=object)
+        return pa.array((bpe.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in column), type=pa.string())
 
     return text_of(ids)

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from spendscope.llm.graph import connected_components
 from spendscope.llm.urls import build_filter
-from spendscope.llm.words import mix, shingles_of, slices, words_of
+from spendscope.llm.words import mix, shingles_of, text_parts, words_of
 from spendscope.sources.storage import job_dir, write_table
 
 BANDS, ROWS = 32, 5
@@ -76,9 +76,9 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
-        for start, end in slices(texts):
-            hashes, offsets = shingles_of(words_of(texts[start:end]))
+        ids = batch.column(0)
+        for start, end, texts in text_parts(batch.column(1)):
+            hashes, offsets = shingles_of(words_of(texts))
             counts = np.diff(offsets)
             full = np.flatnonzero(counts)
             prints = np.zeros((2, end - start), dtype=np.uint64)
@@ -107,9 +107,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
-        for start, end in slices(texts):
-            hashes, offsets = shingles_of(words_of(texts[start:end]))
+        ids = batch.column(0)
+        for start, end, texts in text_parts(batch.column(1)):
+            hashes, offsets = shingles_of(words_of(texts))
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([ids.slice(start, end - start), lists], names=["id", "shingles"])
 

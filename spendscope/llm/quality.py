@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.words import shingles_of, slices, words_of
+from spendscope.llm.words import list_column, shingles_of, text_parts, words_of
 
 #: Labelled rows that the linear model is fitted to, the first by a hash of their indicators.
 #: The log-count ratios are taken over all labelled rows.
@@ -67,11 +68,15 @@ def indicators(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType(), False))
-def text_indicators(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def text_indicators(column: pa.Array) -> pa.Array:
     """Indicators of a text column; a null text counts as empty."""
-    rows = list(texts)
-    return pd.Series([x for start, end in slices(rows) for x in indicators(rows[start:end])], dtype=object)
+    parts, counts = [], []
+    for _, _, texts in text_parts(column):
+        found = indicators(texts)
+        counts += map(len, found)
+        parts.append(np.concatenate(found))
+    return list_column(parts, counts)
 
 
 @dataclass

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Odd multipliers of the hashes, from the digits of the golden ratio and of pi.
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -113,3 +115,23 @@ def slices(texts: Sequence[str | None], most: int = 1 << 22) -> Iterator[tuple[i
         size += n
     if start < len(texts):
         yield start, len(texts)
+
+
+def text_parts(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, list[str | None]]]:
+    """Read a text column in parts of at most ``most`` bytes, a longer text alone: start, end and texts of each.
+
+    Only one part at a time stands in memory as Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        most_end = (ends[start - 1] if start else 0) + most
+        end = max(start + 1, int(np.searchsorted(ends, most_end, side="right")))
+        yield start, end, column.slice(start, end - start).to_pylist()
+        start = end
+
+
+def list_column(parts: Sequence[np.ndarray], counts: Sequence[int]) -> pa.ListArray:
+    """A column of lists of 32-bit numbers: the numbers in ``parts``, one after another, and how many each row has."""
+    values = np.concatenate([np.empty(0, dtype=np.int32), *parts])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), type=pa.int32()), pa.array(values, type=pa.int32()))
