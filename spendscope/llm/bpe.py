@@ -33,7 +33,7 @@ from spendscope.llm.words import list_column, text_parts
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Runs of text whose ids a worker keeps; the memory is emptied when it is full.
-KEPT_RUNS = 1 << 18
+KEPT_RUNS = 1 << 17
 
 #: Bytes of text whose new runs are merged together.
 PART_BYTES = 1 << 21

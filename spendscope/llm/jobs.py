@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm import bpe, chat, decontaminate, html_text, language_model, licenses, near_duplicates, quality, urls, vectors
+from spendscope.llm.words import small_batches
 from spendscope.sources.storage import job_dir, write_table
 from spendscope.sources.tables import read_parquet, table_path
 
@@ -74,7 +75,8 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_model(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, quality.QualityModel]:
     """Indicators of all ``documents`` and the model learned from the labelled ones outside of fold 0."""
     features = documents.select("doc_id", quality.text_indicators("text").alias("features"))
-    features = write_table(features, f"{job_dir(documents.sparkSession, 'quality')}/features")
+    with small_batches(documents.sparkSession):
+        features = write_table(features, f"{job_dir(documents.sparkSession, 'quality')}/features")
     labelled = features.where(fold_of(F.col("doc_id")) != 0).join(labels.selectExpr("doc_id", "quality AS label"), "doc_id")
     return features, quality.fit_quality(labelled)
 

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from spendscope.llm.graph import connected_components
 from spendscope.llm.urls import build_filter
-from spendscope.llm.words import mix, shingles_of, text_parts, words_of
+from spendscope.llm.words import mix, shingles_of, small_batches, text_parts, words_of
 from spendscope.sources.storage import job_dir, write_table
 
 BANDS, ROWS = 32, 5
@@ -124,7 +124,8 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, path: str) -> DataFrame:
     level = build_filter(wanted, min(wanted.count(), FILTER_KEYS), 0.01, 1)
     holds = F.pandas_udf(lambda x: pd.Series(level.holds(x.to_numpy(dtype=np.int64).view(np.uint64))), T.BooleanType())
     docs = docs.where(holds(F.xxhash64("doc_id")))
-    return write_table(docs.mapInArrow(_sets, "id bigint, shingles array<bigint>"), path)
+    with small_batches(docs.sparkSession):
+        return write_table(docs.mapInArrow(_sets, "id bigint, shingles array<bigint>"), path)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -149,7 +150,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     folder = job_dir(spark, "near-duplicates")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>, sketch array<bigint>, shown array<bigint>")
-    signed = write_table(signed, f"{folder}/signed")
+    with small_batches(spark):
+        signed = write_table(signed, f"{folder}/signed")
 
     # Documents with equal sets: the smallest id stands for all.
     same = ["n_shingles", "print_a", "print_b"]

@@ -8,11 +8,13 @@ one with a chance of about one in 10^19 a pair.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Odd multipliers of the hashes, from the digits of the golden ratio and of pi.
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -117,6 +119,22 @@ def slices(texts: Sequence[str | None], most: int = 1 << 22) -> Iterator[tuple[i
         yield start, len(texts)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Tables written within it hand at most ``rows`` rows at a time to Python.
+
+    A batch stands in memory on both sides, and with whole texts Spark's usual
+    ten thousand rows take many times the room of other tables.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def text_parts(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, list[str | None]]]:
     """Read a text column in parts of at most ``most`` bytes, a longer text alone: start, end and texts of each.
 
