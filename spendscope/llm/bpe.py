@@ -33,7 +33,7 @@ from spendscope.llm.words import list_column, text_parts
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Runs of text whose ids a worker keeps; the memory is emptied when it is full.
-KEPT_RUNS = 1 << 17
+KEPT_RUNS = 1 << 18
 
 #: Bytes of text whose new runs are merged together.
 PART_BYTES = 1 << 21
@@ -232,7 +232,8 @@ def encode(text: Column, definition: str) -> Column:
             parts.append(np.frombuffer(b"".join(found), dtype=np.int32))
         return list_column(parts, counts)
 
-    return ids_of(text)
+    # Else Spark encodes anew wherever the ids are used, and once more to decode them.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, definition: str) -> Column:
