@@ -29,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.attention import BLOCK, Attention, batches, in_blocks
+from spendscope.llm.attention import BLOCK, WIDTH, Attention, Branches, Training, batches, in_blocks
 from spendscope.llm.words import slices, words_of
 from spendscope.sources.storage import job_dir, write_table
 
@@ -38,16 +38,18 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 #: Characters of a part; a longer text is a part of its own.
 PART_CHARS = 1 << 23
-#: Training documents that the attention model is fitted to, the first by a hash of their ids. All counts cover all of them.
-FIT_DOCUMENTS = 600
+#: Attention reads every training text once, in so many rounds, after each of which the tasks' weights are averaged.
+ROUNDS = 4
+RATE = 0.01
 
 CHAIN_CLASSES = 1024  #: subwords from which the chain starts: the most frequent ones, the rest together, and a word's start
-INPUTS, NEXT_CLASSES = 1024, 64  #: the same for what attention reads and foretells
 
 PART = (
     "part bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<int>, codes array<int>, "
     "hashes array<bigint>, uses array<bigint>, subwords array<int>, sizes array<int>"
 )
+WEIGHTS = ", ".join(["row int", "n bigint", *(f"w{i} double" for i in range(WIDTH))])
+SHARES = "mixture int, n bigint, s0 double, s1 double, s2 double, s3 double"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -150,6 +152,21 @@ def by_frequency(counts: np.ndarray, classes: int) -> np.ndarray:
     return out
 
 
+def in_texts(codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, ...]:
+    """All tokens of some texts, each text followed by ``end``; tokens by text; which begin a word; and where each subword comes from and goes."""
+    n = len(counts)
+    lengths = sizes[codes].astype(np.int64)
+    of_text = np.repeat(np.arange(n), counts)
+    text_sizes = np.bincount(of_text, lengths, n).astype(np.int64) + 1
+    starts = np.cumsum(lengths) - lengths
+    source = np.arange(int(lengths.sum())) + np.repeat((np.cumsum(sizes) - sizes)[codes] - starts, lengths)
+    place = np.arange(len(source)) + np.repeat(of_text, lengths)
+    ids, first = np.full(len(source) + n, end, dtype=np.int32), np.ones(len(source) + n, dtype=bool)
+    ids[place], first[place] = subwords[source], False
+    first[starts + of_text] = True
+    return ids, text_sizes, first, source, place
+
+
 @dataclass
 class LanguageModel:
     """The chain's counts, the attention model and how they are mixed."""
@@ -160,17 +177,11 @@ class LanguageModel:
     single: np.ndarray  #: probability of each token, the end of a text last
     opens: np.ndarray  #: tokens that begin a word, and the end of a text
     chain_classes: np.ndarray
-    inputs: np.ndarray
-    attention: Attention | None = None
-    chain_share: float = 1.0
+    chain_share: float = 0.5
     shares: np.ndarray = field(default_factory=lambda: np.full((3, 4), 0.25))  #: of the forecasts of a word, by how the last guess went
 
     def __post_init__(self) -> None:
-        # Half of the classes of next tokens are for those that begin a word, half for the others.
-        half = NEXT_CLASSES // 2
-        self.next_classes = np.where(self.opens, by_frequency(self.single * self.opens, half), half + by_frequency(self.single * ~self.opens, half))
-        mass = np.bincount(self.next_classes, self.single, NEXT_CLASSES)
-        self.within = self.single / mass[self.next_classes]
+        self.attention = Attention(Branches(self.single, self.opens))
 
     def chain(self, steps: np.ndarray) -> np.ndarray:
         """Probability of each step; unseen ones have a share by the token's own probability."""
@@ -190,8 +201,10 @@ class LanguageModel:
         Also returns which entries are words, and the first entry of each text.
         """
         ids, odds, goes_on, text_sizes, begins = self.tokens(codes, counts, subwords, sizes)
-        if self.attention:
-            odds = self.chain_share * odds + (1 - self.chain_share) * goes_on * self.attended(ids, begins, text_sizes)
+        return self.joined(self.chain_share * odds + (1 - self.chain_share) * goes_on * self.attended(ids, text_sizes), begins, codes, counts, subwords, sizes)
+
+    def joined(self, odds: np.ndarray, begins: np.ndarray, codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What ``spell`` returns, from the probability of every token."""
         spelled = np.add.reduceat(np.log(odds), np.flatnonzero(begins))
         words = np.ones(len(spelled), dtype=bool)
         words[np.cumsum(counts + 1) - 1] = False
@@ -205,7 +218,7 @@ class LanguageModel:
 
     def tokens(self, codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """All tokens with each text's end; the chain's probability of each; that its word goes on; tokens by text; which begin a word."""
-        tokens, n = len(self.single), len(counts)
+        tokens = len(self.single)
         text_end = np.array([CHAIN_CLASSES * tokens - 1], dtype=np.int64)
         to_next = self.chain(steps_of(subwords, sizes, self.chain_classes)[0]) if len(sizes) else np.empty(0)
         begins = np.cumsum(sizes) - sizes
@@ -213,60 +226,44 @@ class LanguageModel:
         stays = np.ones(len(subwords))
         stays[1:] -= ends[self.chain_classes[subwords[:-1]]]
         stays[begins] = 1
-        lengths = sizes[codes].astype(np.int64)
-        of_text = np.repeat(np.arange(n), counts)
-        text_sizes = np.bincount(of_text, lengths, n).astype(np.int64) + 1
-        starts = np.cumsum(lengths) - lengths
-        source = np.arange(int(lengths.sum())) + np.repeat(begins[codes] - starts, lengths)
-        place = np.arange(len(source)) + np.repeat(of_text, lengths)
-        ids = np.full(len(source) + n, tokens - 1, dtype=np.int32)
-        odds, goes_on, first = np.full(len(ids), self.chain(text_end)[0]), np.ones(len(ids)), np.ones(len(ids), dtype=bool)
-        ids[place], odds[place], goes_on[place], first[place] = subwords[source], to_next[source], stays[source], False
-        first[starts + of_text] = True
+        ids, text_sizes, first, source, place = in_texts(codes, counts, subwords, sizes, tokens - 1)
+        odds, goes_on = np.full(len(ids), self.chain(text_end)[0]), np.ones(len(ids))
+        odds[place], goes_on[place] = to_next[source], stays[source]
         return ids, odds, goes_on, text_sizes, first
 
-    def blocks(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What attention reads, one block of context first; which blocks begin a text; kinds and classes of next tokens; their places."""
+    def blocks(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The token before each one, one block of context first; which blocks begin a text; the tokens' places."""
         places, first, n = in_blocks(sizes)
-        read = np.zeros((n + 1) * BLOCK, dtype=np.int32)
-        shifted = np.empty(len(ids), dtype=np.int32)
-        shifted[1:] = self.inputs[ids[:-1]]
-        shifted[np.cumsum(sizes) - sizes] = INPUTS - 2
-        read[BLOCK + places] = shifted
-        kinds, goals = np.zeros(n * BLOCK, dtype=np.int64), np.full(n * BLOCK, NEXT_CLASSES - 1, dtype=np.int64)
-        # A word that is spelled in an unusual way may begin with any token.
-        kinds[places], goals[places] = self.opens[ids], self.next_classes[ids]
-        return read.reshape(-1, BLOCK), first, kinds.reshape(-1, BLOCK), goals.reshape(-1, BLOCK), places
-
-    def attended(self, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The attention model's probability of every token among those of its kind."""
-        read, first, kinds, goals, places = self.blocks(ids, begins, sizes)
-        out = np.empty(goals.shape, dtype=np.float32)
-        for part in batches(len(goals)):
-            odds, totals, _ = self.attention.forward(read[part.start : part.stop + 1], first[part], kinds[part])
-            out[part] = np.take_along_axis(odds, goals[part][..., None], axis=-1)[..., 0] / totals
-        return out.ravel()[places] * self.within[ids]
-
-    def fit(self, codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> None:
-        """Train attention on some texts, then find the mixtures that suit them best.
+        end = len(self.single) - 1
+        read = np.full((n + 1) * BLOCK, end, dtype=np.int32)
+        read[BLOCK + places] = np.append(end, ids[:-1])  # a text follows the end of another
+        return read.reshape(-1, BLOCK), first, places
+
+    def attended(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The attention model's probability of every token among those that begin a word, or among the others."""
+        read, first, places = self.blocks(ids, sizes)
+        out = np.empty(len(ids))
+        for part, here in batches(len(first), places):
+            out[here] = self.attention.odds(read[part.start : part.stop + 1], first[part], places[here] - part.start * BLOCK, ids[here])
+        return out
+
+    def mixtures(self, codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray, others: np.ndarray, end_share: float) -> Iterator[tuple[int, int, np.ndarray]]:
+        """The shares that suit some texts best, each with its number and the forecasts it rests on; number 3 is the chain's.
 
         ``others`` has each word's share of the training words outside of the place where it is scored.
         """
         ids, odds, goes_on, text_sizes, begins = self.tokens(codes, counts, subwords, sizes)
-        read, first, kinds, goals, places = self.blocks(ids, begins, text_sizes)
-        counted = np.zeros(goals.size, dtype=bool)
-        counted[places] = True
-        attention = Attention(INPUTS, NEXT_CLASSES)
-        attention.fit(read, first, kinds, goals, counted.reshape(goals.shape))
-        self.attention = attention
-        self.chain_share = float(_mixture(np.stack([odds, goes_on * self.attended(ids, begins, text_sizes)]))[0])
-        spelled, words, _ = self.spell(codes, counts, subwords, sizes)
+        both = np.stack([odds, goes_on * self.attended(ids, text_sizes)])
+        shares = _mixture(both)
+        yield 3, len(ids), np.append(shares, [0, 0])
+        spelled, words, _ = self.joined(shares @ both, begins, codes, counts, subwords, sizes)
         state, forecasts = _from_text(codes, counts, words)
+        forecasts[0] = end_share
         forecasts[0, words] = others[codes]
         forecasts[3] = np.exp(spelled)
         for k in range(3):
-            if (state == k).any():
-                self.shares[k] = _mixture(forecasts[:, state == k])
+            if n := int((state == k).sum()):
+                yield k, n, _mixture(forecasts[:, state == k])
 
     def log_odds(self, codes: np.ndarray, counts: np.ndarray, subwords: np.ndarray, sizes: np.ndarray, shares: np.ndarray, end_share: float) -> np.ndarray:
         """log10 probability of each text, given each word's share of the training words."""
@@ -318,23 +315,83 @@ def _mixture(forecasts: np.ndarray) -> np.ndarray:
     """The shares of several forecasts at which they fit best together."""
     shares = np.full(len(forecasts), 1 / len(forecasts))
     for _ in range(40):
+        before = shares
         mixed = forecasts * shares[:, None]
         mixed /= np.maximum(mixed.sum(axis=0), 1e-300)
         shares = np.maximum(mixed.mean(axis=1), 1e-4)
         shares /= shares.sum()
+        if np.abs(shares - before).max() < 1e-3:
+            break
     return shares
 
 
+def _known(batch: pa.RecordBatch, row: int, words: int) -> np.ndarray:
+    """How often each of a part's words stands in the training texts."""
+    known = np.zeros(words, dtype=np.int64)
+    if (found := batch.column("known")[row].values) is not None:
+        packed = found.to_numpy(zero_copy_only=False)
+        known[packed >> 40] = packed & (1 << 40) - 1
+    return known
+
+
+def _training_texts(batch: pa.RecordBatch, row: int, turn: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and word counts of a part's training texts, some at a time; with ``turn`` those of one round."""
+    counts, codes = _values(batch, "counts", row), _values(batch, "codes", row)
+    chosen = ~_values(batch, "held_out", row).astype(bool)
+    if turn is not None:
+        chosen &= (np.arange(len(counts)) + int(batch.column("part")[row].as_py())) % ROUNDS == turn
+    codes, counts = codes[np.repeat(chosen, counts)], counts[chosen]
+    ends = np.append(0, np.cumsum(counts))
+    for start, end in _texts(counts):
+        yield codes[ends[start] : ends[end]], counts[start:end]
+
+
+def _train(model: LanguageModel, turn: int):
+    """Attention's weights after a task's training texts of one round, with how often each row was changed."""
+
+    def train(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training = Training(model.attention, RATE / (1 + turn))
+        for batch in rows:
+            for row in range(batch.num_rows):
+                subwords, sizes = _values(batch, "subwords", row), _values(batch, "sizes", row)
+                for codes, counts in _training_texts(batch, row, turn):
+                    ids, text_sizes, *_ = in_texts(codes, counts, subwords, sizes, len(model.single) - 1)
+                    training.fit(*model.blocks(ids, text_sizes), ids)
+        changed = np.flatnonzero(training.uses)
+        columns = [changed.astype(np.int32), training.uses[changed], *model.attention.rows[changed].T.astype(np.float64)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in WEIGHTS.split(", ")])
+
+    return train
+
+
+def _mix(model: LanguageModel, total: int, ended: int):
+    """The mixtures that suit each part's training texts best."""
+
+    def mix(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for row in range(batch.num_rows):
+                subwords, sizes = _values(batch, "subwords", row), _values(batch, "sizes", row)
+                others = np.maximum(_known(batch, row, len(sizes)) - 1, 0) / max(total - 1, 1)
+                for codes, counts in _training_texts(batch, row):
+                    found = [(k, n, *shares.tolist()) for k, n, shares in model.mixtures(codes, counts, subwords, sizes, others, (ended - 1) / max(total - 1, 1))]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.int32(), pa.int64(), *[pa.float64()] * 4))], names=[x.split()[0] for x in SHARES.split(", ")])
+
+    return mix
+
+
+def _average(found: DataFrame, key: str) -> pd.DataFrame:
+    """The mean of all other columns by key, weighted by ``n``; there are no more keys than the model has rows."""
+    values = [x for x in found.columns if x not in (key, "n")]
+    return found.groupBy(key).agg(*((F.sum(F.col(x) * F.col("n")) / F.sum("n")).alias(x) for x in values)).toPandas().set_index(key)
+
+
 def _score(model: LanguageModel, total: int, distinct: int, ended: int):
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale = total + 0.5 * (distinct + 1)
         for batch in rows:
             for row in range(batch.num_rows):
                 counts, codes, subwords, sizes = (_values(batch, x, row) for x in ("counts", "codes", "subwords", "sizes"))
-                known = np.zeros(len(sizes), dtype=np.int64)
-                if (found := batch.column("known")[row].values) is not None:
-                    packed = found.to_numpy(zero_copy_only=False)
-                    known[packed >> 40] = packed & (1 << 40) - 1
+                known = _known(batch, row, len(sizes))
                 of_text = np.repeat(np.arange(len(counts)), counts)
                 base = np.bincount(of_text, np.log10((known + 0.5) / scale)[codes], len(counts)) + np.log10((ended + 0.5) / scale)
                 n_known = np.bincount(of_text, (known > 0)[codes], len(counts)).astype(np.int64) + (ended > 0)
@@ -357,8 +414,8 @@ def _texts(counts: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[int, int]]
         start = end
 
 
-def _learn(parts: DataFrame, documents: DataFrame, word_counts: DataFrame, ranks: bytes, total: int, ended: int) -> LanguageModel:
-    """The model of all training words, its attention fitted to a sample."""
+def _learn(parts: DataFrame, ranks: bytes, total: int, ended: int) -> LanguageModel:
+    """The model of all training texts; ``parts`` have their words' counts as ``known``."""
     _, spaced = vocabulary(ranks)
     tokens = len(spaced) + 1
 
@@ -376,18 +433,15 @@ def _learn(parts: DataFrame, documents: DataFrame, word_counts: DataFrame, ranks
     keys, n = np.append(keys, text_end), np.append(n, float(ended))
     totals = np.bincount(keys // tokens, n, CHAIN_CLASSES)
     single = (counts + 0.5) / (counts + 0.5).sum()
-    inputs = np.minimum(by_frequency(counts, INPUTS - 2), INPUTS - 3)
-    model = LanguageModel(keys, n, totals, single, np.append(spaced, True), chain_classes, inputs)
-    sample = documents.where("NOT held_out AND text <> ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
-    words = words_of([x.text for x in sample.select("text").collect()])
-    if len(words.hashes):
-        hashes, first, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
-        spelled = [words.data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        wanted = parts.sparkSession.createDataFrame(pd.DataFrame({"hash": hashes.view(np.int64)}))
-        found = word_counts.join(wanted, "hash").toPandas()  # of the sample's words
-        known = dict(zip(found.hash, found.n))
-        others = np.array([known.get(x, 1) - 1 for x in hashes.view(np.int64).tolist()]) / max(total - 1, 1)
-        model.fit(codes, np.diff(words.offsets), *subwords_of(spelled, ranks), others)
+    model = LanguageModel(keys, n, totals, single, np.append(spaced, True), chain_classes)
+    for turn in range(ROUNDS):
+        weights = _average(parts.select("part", "held_out", "counts", "codes", "subwords", "sizes").mapInArrow(_train(model, turn), WEIGHTS), "row")
+        model.attention.rows[weights.index] = weights.to_numpy()
+    for k, shares in _average(parts.mapInArrow(_mix(model, total, ended), SHARES), "mixture").iterrows():
+        if k == 3:
+            model.chain_share = float(shares.iloc[0])
+        else:
+            model.shares[k] = shares
     return model
 
 
@@ -412,10 +466,12 @@ def score_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     ended = documents.where("NOT held_out").count()
     total, distinct = words.total + ended, words.distinct + (ended > 0)
-    model = _learn(parts, documents, counts, ranks, total, ended)
 
     placed = parts.select("part", F.posexplode("hashes").alias("at", "hash")).join(counts, "hash")
     known = placed.groupBy("part").agg(F.collect_list(F.expr("shiftleft(bigint(at), 40) | n")).alias("known"))  # a part's distinct words at most
-    rows = parts.select("part", "doc_ids", "held_out", "counts", "codes", "subwords", "sizes").join(known, "part", "left")
+    rows = parts.drop("hashes").join(known, "part", "left")
+    rows.write.option("compression", "zstd").parquet(f"{folder}/known")
+    rows = documents.sparkSession.read.schema(rows.schema).parquet(f"{folder}/known")
+    model = _learn(rows, ranks, total, ended)
     scored = rows.mapInArrow(_score(model, total, distinct, ended), SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -6,11 +6,13 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendscope.llm import chat, decontaminate, jobs, language_model, licenses, near_duplicates, quality, urls, vectors
+from spendscope.llm.attention import BLOCK, Attention, Branches
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found == expected
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
+    table = spark.createDataFrame(rows + [rows[-1]] * 9 + [rows[0]] * 3, "vec_id long, numbers array<double>")
+    found = vectors.nearest_vectors(table, F.col("vec_id") == 1, 5).orderBy("rank").collect()
+    assert [(x.query_id, x.vec_id) for x in found] == [(1, i) for i in (40, 39, 38, 37, 36)]
+
+
 def test_url_rules_and_cascade(spark):
     rules = [urls.Rule("org", "/", "allow"), urls.Rule("a.org", "/x", "block")]
     pages = [(1, "h://A.org/xy?q"), (2, "h://b.a.org/y"), (3, "h://aa.org"), (4, None), (5, "a.org/x"), (6, "h://ba.org/x"), (7, "h://a.com/x#")]
@@ -125,6 +134,37 @@ def test_language_model_base_scores(spark, texts):
         assert math.isfinite(found[i].score) and found[i].score < 0
 
 
+def test_attention_learns_from_all_training_texts(spark):
+    # Made-up texts: which word comes third depends on the first, and is seen only in texts far into the table.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
+    rows = [(i, "red apple " * 8 if i < 900 else "green pear " * 8, False) for i in range(1200)]
+    parts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1).mapInArrow(language_model._parts(ranks), language_model.PART)
+    model = language_model._learn(parts.withColumn("known", F.array().cast("array<bigint>")), ranks, 1200 * 17, 1200)
+    before = Attention(model.attention.branches).rows
+    changed = (model.attention.rows != before).any(axis=1)
+    subwords, _ = language_model.subwords_of([b"red", b"apple", b"green", b"pear"], ranks)
+    assert changed[subwords].all()
+
+
+def test_attention_foretells_every_subword():
+    draw = np.random.default_rng(3)
+    model = Attention(Branches(draw.random(300) + 0.01, np.arange(300) < 120))
+    model.rows += draw.normal(size=model.rows.shape).astype(np.float32) * 0.3
+    tokens, first = draw.integers(0, 300, (2, BLOCK)), np.array([True])
+    odds = np.array([model.odds(tokens, first, np.array([5]), np.array([i]))[0] for i in range(300)])
+    assert odds[:120].sum() == pytest.approx(1, abs=1e-4) and odds[120:].sum() == pytest.approx(1, abs=1e-4)
+    _, rows, slopes = model.gradients(tokens, first, np.arange(BLOCK), tokens[1])
+    for k in range(0, len(rows), 7):
+        loss = []
+        for step in (0.01, -0.02):
+            model.rows[rows[k], 2] += step
+            loss.append(-np.log(model.odds(tokens, first, np.arange(BLOCK), tokens[1])).mean())
+        model.rows[rows[k], 2] += 0.01
+        assert (loss[0] - loss[1]) / 0.02 == pytest.approx(slopes[k, 2], abs=2e-3)
+
+
 def test_pipeline_keeps_clean_documents_and_drops_leaks(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     indexes = decontaminate.benchmark_indexes(spark.read.parquet(f"{sf001}/benchmark.parquet"))
