@@ -140,11 +140,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFr
     ``vectors(vec_id, numbers)`` holds whole numbers as doubles, whose products
     must stay below 2^53. ``is_query`` marks the rows that are queries too; a row is
     no candidate of its own. Rows without an id or numbers take no part, and
-    vectors are compared with those of as many components. Returns ``query_id,
-    rank, vec_id, score``.
+    vectors are compared with those of as many components. A row that is given
+    several times counts once. Returns ``query_id, rank, vec_id, score``.
     """
     folder = job_dir(vectors.sparkSession, "nearest-vectors")
     vectors = vectors.where("vec_id IS NOT NULL AND numbers IS NOT NULL").select("vec_id", "numbers", is_query.alias("is_query"))
+    vectors = vectors.groupBy("vec_id", "numbers").agg(F.max("is_query").alias("is_query"))  # copies would take the places of other rows
     vectors = write_table(vectors, f"{folder}/vectors")
     shards = max(2, -(-vectors.count() // SHARD_ROWS), vectors.sparkSession.sparkContext.defaultParallelism)
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
