@@ -97,6 +97,19 @@ def test_license_notices(spark):
     assert found == {(1, "Apache-2.0"), (1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_license_texts_and_file_headers(spark):
+    mit = next(x for name, x in licenses.NOTICES if name == "MIT" and x.startswith("Permission"))
+    bsd = next(x for name, x in licenses.NOTICES if name == "BSD-2-Clause")
+    header = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    texts = [f"{'word ' * (37 * i)}{x} {'more ' * 90}" for i, x in enumerate((mit, bsd, header, mit[: len(mit) // 2]))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(x.doc_id, x.license) for x in licenses.scan_licenses(docs, licenses.notice_table(spark)).collect()}
+    assert found == {(0, "MIT"), (1, "BSD-2-Clause"), (2, "GPL-2.0")}
+
+
 def test_conversations_are_folded_in_sequence(spark):
     log = [(1, 1, 3, "delta", None, "c"), (1, 1, 1, "message", "assistant", "a"), (1, 1, 2, "edit", None, "b"), (1, 0, 1, "message", "user", "q"), (None, 0, 0, "message", "user", "x"), (2, None, None, None, None, None)]
     pieces = chat.format_conversations(spark.createDataFrame(log, "conv_id long, turn long, seq int, kind string, role string, text string"))
