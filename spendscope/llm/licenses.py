@@ -5,9 +5,9 @@ follows from each notice's, so that a line as well as a whole license text lies
 whole in at least one, with room for added words. Only shingles of five words
 that some notice of this length has can count towards a match, so windows keep
 only these. Each band is the smallest
-of one hash over these shingles: a notice of which a share s of the window's
-shingles remains is found by 16 bands with a chance of 1 - (1 - s)^16, which is
-above 0.9999 from a half on. Each found pair is then verified by the exact share
+of one hash over these shingles: n bands miss a notice that makes up a share s of
+a window with a chance of (1 - s)^n. There are as many bands as the least share
+asks for, that of a notice whose window is full of others. Each found pair is then verified by the exact share
 of the notice's shingles that the window contains.
 
 All of it runs as built-in Spark functions.
@@ -15,6 +15,7 @@ All of it runs as built-in Spark functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,9 @@ NOTICES = (
     ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."),
 )
 
-SHINGLE, BANDS = 5, 16
+SHINGLE = 5
+#: Chance that no band finds a notice whose window is full of shingles of other notices.
+MISSED = 1e-6
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -80,13 +83,20 @@ def shingles(text: Column) -> Column:
     return once(words(text), of)
 
 
-def bands(kept: Column) -> Column:
-    """The smallest of each hash over a set of shingles."""
+def bands(kept: Column, count: int) -> Column:
+    """The smallest of each of ``count`` hashes over a set of shingles."""
 
     def smallest(band: int) -> Column:
         return F.array_min(F.transform(kept, lambda x: F.xxhash64(x, F.lit(band))))
 
-    return F.array(*map(smallest, range(BANDS)))
+    return F.array(*map(smallest, range(count)))
+
+
+def band_count(notices: DataFrame, percent: int) -> int:
+    """Bands that find ``percent`` of any notice in a full window, but for a chance of ``MISSED``."""
+    common = F.ceil(F.size("wanted") * percent / 100)
+    least = notices.where(F.size("wanted") > 0).agg(F.min(common / (2 * F.col("stride") + F.size("wanted") - common))).first()[0]
+    return math.ceil(math.log(MISSED) / math.log1p(-least)) if least else 1
 
 
 def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
@@ -110,6 +120,7 @@ def scan_licenses(documents: DataFrame, notices: DataFrame, percent: int = 75) -
         some = F.arrays_overlap(found, F.array(*map(F.lit, known)))
         return F.when(some, F.filter(numbered, lambda x: x.shingle.isin(known)))
 
+    count = band_count(notices, percent)
     hits = documents.select("doc_id", F.explode(once(shingles(F.col("text")), hits_of)).alias("hit"))
     # Window w covers the shingles from w * stride on, two strides long.
     strides = notices.select(F.explode("wanted").alias("shingle"), "stride").distinct()
@@ -117,8 +128,8 @@ def scan_licenses(documents: DataFrame, notices: DataFrame, percent: int = 75) -
     windows = hits.select("doc_id", "hit.*").join(F.broadcast(strides), "shingle")
     windows = windows.select("doc_id", "stride", F.explode(F.array(place - 1, place)).alias("window"), "shingle")
     windows = windows.groupBy("doc_id", "stride", "window").agg(F.collect_set("shingle").alias("kept"))  # at most two strides of shingles
-    keyed = windows.select("*", F.posexplode(bands(F.col("kept"))).alias("band", "key"))
-    templates = notices.where(F.size("wanted") > 0).select("license", "notice", "wanted", "stride", F.posexplode(bands(F.col("wanted"))).alias("band", "key"))
+    keyed = windows.select("*", F.posexplode(bands(F.col("kept"), count)).alias("band", "key"))
+    templates = notices.where(F.size("wanted") > 0).select("license", "notice", "wanted", "stride", F.posexplode(bands(F.col("wanted"), count)).alias("band", "key"))
     common = F.array_intersect("kept", "wanted")
     share = F.size(common) * 100 / F.size("wanted")
     found = keyed.join(F.broadcast(templates), ["stride", "band", "key"]).select("doc_id", "license", "notice", (F.col("window") * F.col("stride")).alias("word"), common.alias("common"), share.alias("percent"))

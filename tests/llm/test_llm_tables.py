@@ -110,6 +110,15 @@ def test_license_texts_and_file_headers(spark):
     assert found == {(0, "MIT"), (1, "BSD-2-Clause"), (2, "GPL-2.0")}
 
 
+def test_license_notices_beside_each_other(spark):
+    lines = [x for x in licenses.NOTICES if len(x[1]) < 120]
+    pairs = [(a, b) for a in lines for b in lines if a[0] != b[0]]
+    docs = spark.createDataFrame([(i, f"{a[1]}. {b[1]}.") for i, (a, b) in enumerate(pairs)], "doc_id long, text string")
+    found = {(x.doc_id, x.license) for x in licenses.scan_licenses(docs, licenses.notice_table(spark)).collect()}
+    versions = {"GPL-2.0", "GPL-3.0"}
+    assert {(i, x[0]) for i, pair in enumerate(pairs) for x in pair if {pair[0][0], pair[1][0]} != versions} <= found
+
+
 def test_conversations_are_folded_in_sequence(spark):
     log = [(1, 1, 3, "delta", None, "c"), (1, 1, 1, "message", "assistant", "a"), (1, 1, 2, "edit", None, "b"), (1, 0, 1, "message", "user", "q"), (None, 0, 0, "message", "user", "x"), (2, None, None, None, None, None)]
     pieces = chat.format_conversations(spark.createDataFrame(log, "conv_id long, turn long, seq int, kind string, role string, text string"))
