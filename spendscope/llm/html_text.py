@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block elements. The first pass decides each
 block by link density, length and the share of stop words, and by what its
-surroundings say about themselves (a menu, a footer, an article ...). The
-second pass gives the blocks that stay open the label of the nearest decided
-ones of the same part of the page.
+surroundings say about themselves (a menu, a footer ...). That a block stands in
+a marked article is one more sign for it, but no proof. The second pass gives the
+blocks that stay open the label of the nearest decided ones of the same part of
+the page.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never shown as part of a page's text.
 HIDDEN = frozenset("script style head title noscript template svg iframe object select option button textarea canvas audio video math datalist".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold no content, so that they have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that surround something other than the article.
@@ -62,23 +64,27 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    heading: bool = False
 
-    def first_label(self) -> int | None:
-        """Good, bad, or open for the second pass."""
+    def stops(self) -> float:
+        """The share of stop words."""
+        words = self.text.lower().split()
+        return sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
+
+    def first_label(self, known_language: bool = True) -> int | None:
+        """Good, bad, or open for the second pass; stop words tell nothing of an article in an unknown language."""
         if self.aside:
             return BAD
-        density = self.linked / max(len(self.text), 1)
-        words = self.text.lower().split()
-        stops = sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
-        if self.part:  # in a marked article only clear text decides, the rest follows it
-            return GOOD if len(self.text) >= SHORT and stops >= FEW_STOPS and density <= MOST_LINKS else OPEN
-        if density > MOST_LINKS:
+        if self.part and self.heading and len(self.text) < LONG:
+            return OPEN  # an article's headings often link to it
+        if self.linked > MOST_LINKS * len(self.text):
             return BAD
         if len(self.text) < SHORT:
-            return BAD if self.linked else OPEN
-        if stops >= MANY_STOPS or stops >= FEW_STOPS and len(self.text) >= LONG:
+            return BAD if self.linked and not self.part else OPEN
+        stops = self.stops()
+        if stops >= MANY_STOPS or stops >= FEW_STOPS and (self.part or len(self.text) >= LONG) or self.part and not known_language:
             return GOOD
-        return BAD if stops < FEW_STOPS and len(self.text) < LONG else OPEN
+        return BAD if stops < FEW_STOPS and len(self.text) < LONG and not self.part else OPEN
 
 
 class _Blocks(HTMLParser):
@@ -127,7 +133,7 @@ class _Blocks(HTMLParser):
                 self.open.append((tag, part, aside))
             self.links = 0
             self.cut()
-            self.block.part, self.block.aside = part, aside
+            self.block.part, self.block.aside, self.block.heading = part, aside, tag in HEADINGS
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -169,27 +175,32 @@ def nearest(labels: list[int | None], places: Iterable[int]) -> list[int | None]
 def main_text(html: str | None) -> str:
     """The blocks of the article, joined by line feeds; empty if there are none.
 
-    If a page marks an article, only marked parts count. An open block between
-    a good and a bad one follows the nearer, and the good one if both are as
-    near; a part without any decided block is kept.
+    An open block between a good and a bad one follows the nearer, and the good
+    one if both are as near. Open blocks of a marked article without any good one
+    are kept, and so are those of a page without marks or decided blocks.
     """
     blocks = blocks_of(html or "")
-    if any(x.part and not x.aside for x in blocks):
-        blocks = [x for x in blocks if x.part]
-    parts: dict[int, list[Block]] = {}
-    for x in blocks:
+    marked = any(x.part and not x.aside for x in blocks)
+    parts: dict[int, list[int]] = {}
+    for i, x in enumerate(blocks):
         if x.part and x.aside:
             continue  # what stands beside an article's text says nothing about its neighbours
-        parts.setdefault(x.part, []).append(x)
+        parts.setdefault(x.part, []).append(i)
     kept: set[int] = set()
-    for members in parts.values():
-        labels = [x.first_label() for x in members]
-        before = nearest(labels, range(len(labels)))
-        after = nearest(labels, reversed(range(len(labels))))[::-1]
-        for x, label, (left, m), (right, n) in zip(members, labels, before, after):
+    for part, places in parts.items():
+        members = [blocks[i] for i in places]
+        known_language = any(len(x.text) >= SHORT and x.stops() >= FEW_STOPS for x in members)
+        labels: list[int | None] = [OPEN] * len(blocks)
+        for i, x in zip(places, members):
+            labels[i] = x.first_label(known_language)
+        follow = GOOD in labels or not part
+        before = nearest(labels, places)
+        after = nearest(labels, reversed(places))[::-1]
+        for i, x, (left, m), (right, n) in zip(places, members, before, after):
+            label = labels[i]
             if label is OPEN:
                 near = [(distance, -other) for other, distance in ((left, m), (right, n)) if other is not OPEN]
-                label = -min(near)[1] if near else GOOD
+                label = -min(near)[1] if near and follow else GOOD if part or not marked else BAD
             if label == GOOD:
                 kept.add(id(x))
     return "\n".join(x.text for x in blocks if id(x) in kept)

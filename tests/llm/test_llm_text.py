@@ -40,6 +40,15 @@ def test_main_text_of_a_marked_article():
     assert html_text.main_text(PAGE) == "The title\nA & B go on.\nShort."
 
 
+def test_main_text_judges_blocks_inside_and_outside_of_a_marked_article():
+    good = "It was one of the days on which the rain fell and the town was as quiet as in the night before it."
+    links = "".join(f"<li><a href={i}>Read on: story number {i}</a></li>" for i in range(4))
+    page = f"<div>{good} One.</div><article><h1><a href=x>Rain</a></h1><p>{good}</p><p>So it went.</p><ul>{links}<li>More</li></ul></article><div>Imprint</div><footer>End</footer>"
+    assert html_text.main_text(page) == f"{good} One.\nRain\n{good}\nSo it went."
+    other = "Дождь шёл весь день, и город был тихим, как прошлой ночью, когда никто не выходил из дома."
+    assert html_text.main_text(f"<nav>Menu</nav><main><h1>Дождь</h1><p>{other}</p></main>") == f"Дождь\n{other}"
+
+
 def test_main_text_without_marks_follows_the_density_rules():
     good = "It was one of the days on which the rain fell and the town was as quiet as in the night before it."
     page = f"<body><p><a href=x>Home</a> <a href=y>News</a></p><p>{good}</p><p>So it went.</p><form>Name</form></body>"
