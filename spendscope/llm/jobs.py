@@ -8,11 +8,12 @@ only repeat the input.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, chat, decontaminate, html_text, language_model, licenses, near_duplicates, quality, urls, vectors
+from spendscope.llm import bpe, chat, decontaminate, html_text, language_model, licenses, merkle, near_duplicates, quality, urls, vectors
 from spendscope.llm.words import small_batches
 from spendscope.sources.storage import job_dir, write_table
 from spendscope.sources.tables import read_parquet, table_path
@@ -122,3 +123,19 @@ def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents: ``doc_id, license, notice, word, percent``."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"), licenses.notice_table(spark))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seal all documents under one hash, and try the seal on altered copies.
+
+    Returns ``doc_id, leaf, subroot, root, proof_sha256, folded_root, verified``. In a third
+    of the documents, chosen by the checksum of their ids, A-Z are lower-cased
+    before their proof is folded, so ``verified`` is false where that changed a text.
+    """
+    rows = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    others = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(fold_of(F.col("doc_id"), 3) == 0, merkle.row_digest(*others, F.translate("text", ascii_uppercase, ascii_lowercase)))
+    sealed = merkle.manifest(rows, "lang", "doc_id", merkle.row_digest(*others, "text"), F.struct("doc_id", altered.alias("altered")))
+    folded = merkle.fold(F.coalesce("item.altered", "digest"), F.col("proof"))
+    out = sealed.select("item.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
