@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, chat, decontaminate, html_text, language_model, licenses, merkle, near_duplicates, quality, urls, vectors
+from spendscope.llm import bpe, chat, collocations, decontaminate, html_text, language_model, licenses, merkle, near_duplicates, quality, urls, vectors
 from spendscope.llm.words import small_batches
 from spendscope.sources.storage import job_dir, write_table
 from spendscope.sources.tables import read_parquet, table_path
@@ -139,3 +139,9 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = merkle.fold(F.coalesce("item.altered", "digest"), F.col("proof"))
     out = sealed.select("item.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
     return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language: ``lang, rank, phrase, a, l, r, n, score``."""
+    texts = _table(spark, tables_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("group"), "text")
+    return collocations.collocations(texts).withColumnRenamed("group", "lang").withColumn("rank", F.col("rank").cast("bigint"))
