@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, chat, collocations, decontaminate, html_text, language_model, licenses, merkle, near_duplicates, quality, urls, vectors
+from spendscope.llm import bpe, chat, collocations, decontaminate, html_text, language_model, licenses, merkle, near_duplicates, personal_data, quality, urls, vectors
 from spendscope.llm.words import small_batches
 from spendscope.sources.storage import job_dir, write_table
 from spendscope.sources.tables import read_parquet, table_path
@@ -145,3 +145,12 @@ def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest phrases of each language: ``lang, rank, phrase, a, l, r, n, score``."""
     texts = _table(spark, tables_dir, "documents").select(F.coalesce("lang", F.lit("und")).alias("group"), "text")
     return collocations.collocations(texts).withColumnRenamed("group", "lang").withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts by kind, a digest of what its form gives away, and all ``spans``."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents"))
+    values = personal_data.KINDS[:4]
+    counts = [F.expr(f"bigint(size(filter(spans, x -> x.kind = {k})))").alias(f"n_{name}") for k, name in enumerate(values)]
+    base = F.sha2(personal_data.spans_text(F.col("spans"), len(values)), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.spans_text(F.col("spans")).alias("spans"))
