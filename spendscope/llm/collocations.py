@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from spendscope.llm.words import mix, small_batches
 from spendscope.sources.storage import job_dir, write_table
 
-CHUNK = 1 << 24  #: bytes of text whose windows are counted together; a longer text alone
-BUCKET = 1 << 23  #: bytes of text for each group of windows that is held in memory at once
+CHUNK = 1 << 22  #: bytes of text whose windows are counted together; a longer text alone
+BUCKET = 1 << 22  #: bytes of text for each group of windows that is held in memory at once
 
 #: What each byte is: 0 part of a word, 1 between words, 2 between pieces.
 _KIND = np.zeros(256, dtype=np.uint8)
