@@ -26,6 +26,7 @@ from spendscope.sources.storage import job_dir, write_table
 
 CHUNK = 1 << 22  #: bytes of text whose windows are counted together; a longer text alone
 BUCKET = 1 << 22  #: bytes of text for each group of windows that is held in memory at once
+PARTS = 64  #: in which a group's phrases are ranked before the best of all parts are
 
 #: What each byte is: 0 part of a word, 1 between words, 2 between pieces.
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -74,7 +75,7 @@ def _cut(size: int, buckets: int):
 
     def rows(groups: list[str | None], texts: list[bytes | None]) -> pa.RecordBatch:
         distinct, columns, text = windows_of(texts, size)
-        kinds = pa.array(groups, pa.string()).dictionary_encode()
+        kinds = pa.array(groups, pa.string()).dictionary_encode("encode")
         group = kinds.indices.to_numpy(zero_copy_only=False).astype(np.int64)[text]
         (group, *columns), n = _counted(["group", *names], [group, *columns])
         group, columns = group.to_numpy(), [x.to_numpy() for x in columns]
@@ -188,7 +189,10 @@ def collocations(texts: DataFrame, size: int = 3, minimum: int = 10, inside: int
     spans = F.expr("flatten(transform(sequence(2, size(words) - 1), n -> transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' '))))")
     within = phrases.where("size(words) > 2").select("group", F.explode(spans).alias("phrase"), "a").groupBy("group", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(within, ["group", "phrase"], "left").where(f"longer IS NULL OR 100 * longer < {inside} * a")
-    order = Window.partitionBy("group").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(f"rank <= {most}")
+    order = [F.desc("weakest.score"), F.desc("a"), "phrase"]
+    # The best of each of many parts first, so no task sorts all phrases of a group.
+    part = Window.partitionBy("group", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    best = kept.withColumn("rank", F.row_number().over(part)).where(f"rank <= {most}")
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*order))).where(f"rank <= {most}")
     totals = counts.where("size(words) = 0").select("group", "n")
     return best.join(totals, "group").select("group.group", "rank", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
