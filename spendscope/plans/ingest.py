@@ -4,8 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope import schema
 from spendscope.operators.current import merge_current_actions
-from spendscope.sources import job_dir, read_actions, read_extract_lines, read_inventory, read_legacy_extract, write_table
+from spendscope.operators.prepare import recode_size, with_combo_key
+from spendscope.sources import (
+    job_dir,
+    parse_records,
+    publish_table,
+    read_actions,
+    read_extract_lines,
+    read_inventory,
+    read_legacy_extract,
+    read_records,
+    read_typed_csv,
+    write_table,
+)
 from spendscope.sources.extract import extract_line_rejects as line_rejects
 from spendscope.sources.extract import parse_extract_lines, with_fiscal_year_partition
 from spendscope.sources.legacy import ingest_legacy_extract as legacy_to_current
@@ -76,3 +89,27 @@ def upsert_current_actions(
     """
     table_path = table_path or f"{job_dir(spark, 'upsert_current_actions')}/current_actions"
     return merge_current_actions(read_actions(spark, tables_dir), table_path, buckets)
+
+
+def ingest_actions_csv(spark: SparkSession, path: str, table: str = "actions_from_csv", out_dir: str | None = None) -> DataFrame:
+    """Load contract actions from comma-separated files and name them as a table.
+
+    Codes stay text. Business size becomes ``YES`` (small) or ``NO`` (other) and the
+    ``psc_naics`` pair is added. The result is ``table`` in the session's catalog, in place
+    of an earlier one.
+    """
+    out_dir = out_dir or job_dir(spark, "ingest_actions_csv")
+    actions = with_combo_key(recode_size(read_typed_csv(spark, path, schema.ACTIONS)))
+    return publish_table(actions, table, f"{out_dir}/{table}")
+
+
+def ingest_inventory_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the vehicle inventory from its comma-separated file.
+
+    Quoted fields may hold line breaks. Records with a wrong number of fields or with an
+    unreadable date or amount go to the quarantine, with what is wrong with them.
+    """
+    out_dir = out_dir or job_dir(spark, "ingest_inventory_csv")
+    parsed = parse_records(read_records(spark, path), schema.INVENTORY)
+    write_table(parsed.where("fault IS NOT NULL").select("record", "fault"), f"{out_dir}/quarantine")
+    return write_table(parsed.where("fault IS NULL").drop("record", "fault"), f"{out_dir}/contract_inventory")

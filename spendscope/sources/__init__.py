@@ -1,7 +1,9 @@
 """Readers and writers: Parquet tables, delimited text, extract lines, sinks."""
 
+from spendscope.sources.quoted import parse_records, read_records
 from spendscope.sources.storage import job_dir, shared_dir, write_table
 from spendscope.sources.tables import (
+    publish_table,
     read_actions,
     read_extract_lines,
     read_inventory,
@@ -10,10 +12,12 @@ from spendscope.sources.tables import (
     register_table,
     table_path,
 )
-from spendscope.sources.text import read_csv, read_legacy_csv, read_text_lines, read_tsv
+from spendscope.sources.text import read_csv, read_legacy_csv, read_text_lines, read_tsv, read_typed_csv
 
 __all__ = [
     "job_dir",
+    "parse_records",
+    "publish_table",
     "read_actions",
     "read_csv",
     "read_extract_lines",
@@ -21,8 +25,10 @@ __all__ = [
     "read_legacy_csv",
     "read_legacy_extract",
     "read_parquet",
+    "read_records",
     "read_text_lines",
     "read_tsv",
+    "read_typed_csv",
     "register_table",
     "shared_dir",
     "table_path",

@@ -47,3 +47,18 @@ def register_table(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
         df = df.cache()
     df.createOrReplaceTempView(name)
     return df
+
+
+def publish_table(df: DataFrame, name: str, path: str, bucket_by: list[str] | None = None, buckets: int = 200) -> DataFrame:
+    """Write ``df`` at ``path`` and name it in the session's catalog, replacing an earlier table of that name.
+
+    With ``bucket_by`` the rows are stored by the hash of these columns, sorted, in
+    ``buckets`` parts. Tables stored alike are joined and grouped on these columns
+    without being moved. Files of the earlier table stay where they are.
+    """
+    writer = df.write.mode("overwrite").option("path", path)
+    if bucket_by:
+        # One task writes each bucket, so a bucket is one sorted file.
+        writer = df.repartition(buckets, *bucket_by).write.mode("overwrite").option("path", path).bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)

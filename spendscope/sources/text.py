@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope import schema
-from spendscope.functions import blank_to_null
+from spendscope.sources.quoted import parse_records, read_records, typed_value
 
 
 def read_csv(
@@ -23,8 +23,8 @@ def read_csv(
 ) -> DataFrame:
     """Comma-separated text with a header and RFC-4180 quoting.
 
-    ``multiline=True`` lets a quoted field hold newlines; such a file cannot
-    be split between tasks, so convert it to Parquet once.
+    ``multiline=True`` lets a quoted field hold newlines, but one task then reads a
+    whole file; ``spendscope.sources.quoted`` reads such files with many tasks.
     """
     return (
         spark.read.schema(text_schema)
@@ -59,16 +59,22 @@ def read_tsv(spark: SparkSession, path: str, text_schema: T.StructType) -> DataF
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
     """The legacy export written as quoted CSV, back into its 14 columns.
 
-    Quoted fields may hold commas, doubled quotes and newlines. The row index
-    is typed as bigint; the 13 other columns stay text, with empty fields and
-    the literal ``NA`` turned into NULL.
+    Quoted fields may hold commas, doubled quotes and newlines; a large file is
+    still read by many tasks. The row index is typed as bigint; the 13 other
+    columns stay text, with empty fields and the literal ``NA`` turned into NULL.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.LEGACY.fields])
-    raw = read_csv(spark, path, text, multiline=True)
-    return raw.select(
-        F.col("x1").try_cast("bigint").alias("x1"),
-        *[blank_to_null(c).alias(c) for c in schema.LEGACY_TEXT_COLUMNS],
-    )
+    return parse_records(read_records(spark, path), schema.LEGACY).select(*schema.LEGACY.fieldNames())
+
+
+def read_typed_csv(spark: SparkSession, path: str, table_schema: T.StructType) -> DataFrame:
+    """Comma-separated files whose fields hold no line breaks, typed by ``table_schema``.
+
+    Every file has a header. Files are split between tasks at line ends. Fields are
+    read as text first, so codes keep their zeros; empty fields and the literal
+    ``NA`` become NULL.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in table_schema.fields])
+    return read_csv(spark, path, text).select(*(typed_value(f.name, f.dataType).alias(f.name) for f in table_schema.fields))
 
 
 def read_text_lines(
