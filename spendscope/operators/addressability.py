@@ -191,8 +191,12 @@ def profile_transactions(
     training_year: int = 2015,
     testing_year: int = 2016,
 ) -> DataFrame:
-    """Testing rows in the footprint whose defaulted profile equals the given one."""
+    """Testing rows in the footprint whose defaulted profile equals the given one.
+
+    The footprint is written first, so that it can be broadcast if it is small.
+    """
     keys = footprint(actions, training_year, vehicle=vehicle).select(*COMBO)
+    keys = write_table(keys, f"{job_dir(actions.sparkSession, 'profile-transactions')}/footprint")
     flags = defaulted_flags()
     profile = (
         (flags["co_bus_size_determination_code"] == F.lit(size))

@@ -22,10 +22,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from spendscope.schema import ACTION_COLUMNS, ACTION_KEY
-from spendscope.sources.storage import shared_dir
+from spendscope.sources.storage import job_dir, read_if_written, write_table
 
 BUCKET, BUCKETS = "bucket", "buckets"
 
@@ -76,47 +75,52 @@ def _by_bucket(df: DataFrame, buckets: int, files_per_bucket: int | None) -> Dat
 
 
 def merge_current_actions(
-    incoming: DataFrame, table_path: str, buckets: int = 16, files_per_bucket: int | None = None
+    incoming: DataFrame,
+    table_path: str,
+    buckets: int | None = None,
+    files_per_bucket: int | None = None,
+    redo_dir: str | None = None,
+    merge_id: int = 0,
 ) -> DataFrame:
     """Upsert ``incoming`` versions into the current-actions table at ``table_path``.
 
     The table is partitioned by a hash bucket of the action key. ``buckets``
-    is their number in a new table; it is kept in the table's folders, and
-    later merges go by it whatever they ask for. Only buckets
-    that receive incoming actions are read, reduced together with the new
-    versions and rewritten (dynamic partition overwrite); the others are not
+    is their number in a new table, by default one for each million actions
+    that arrive; give it for the size that the table is to reach. It is kept in
+    the table's folders, and later merges go by it whatever they ask for. Only
+    buckets that receive incoming actions are read, reduced together with the
+    new versions and rewritten (dynamic partition overwrite); the others are not
     touched. A stored row is replaced only by a newer version, so replaying
-    the same input leaves the table unchanged. The merged rows are
-    checkpointed to the shared folder before the overwrite, so the write
-    never reads the files it replaces.
+    the same input leaves the table unchanged.
+
+    The merged rows are written to ``redo_dir`` before they take the place of the
+    old ones. If a merge was interrupted while it did that, running it again with
+    the same ``redo_dir`` and ``merge_id`` finishes it from there, so no bucket is
+    lost. Merges that follow each other use one folder, which holds the rows of the
+    last one; without the argument it is a new folder.
     """
     spark = incoming.sparkSession
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
+    redo_dir = redo_dir or job_dir(spark, "merge-current-actions")
+    stored = read_if_written(spark, table_path)
     kept = stored.select(BUCKETS).first() if stored is not None else None
-    buckets = kept[0] if kept else buckets
-    fresh = with_bucket(current_actions(incoming), buckets)
     layout = [BUCKETS, BUCKET]
     if kept is None:
+        buckets = buckets or min(4096, max(16, incoming.count() // 1_000_000))
+        fresh = with_bucket(current_actions(incoming), buckets)
         rows = _by_bucket(fresh, buckets, files_per_bucket).withColumn(BUCKETS, F.lit(buckets))
         rows.write.mode("overwrite").partitionBy(*layout).parquet(table_path)
     else:
-        shared_dir(spark)
-        touched = fresh.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").select(*ACTION_COLUMNS, BUCKET)
-        merged = with_bucket(current_actions(old.unionByName(fresh.select(*ACTION_COLUMNS, BUCKET))), buckets)
-        merged = _by_bucket(merged, buckets, files_per_bucket).checkpoint(eager=True)
-        (
-            merged.withColumn(BUCKETS, F.lit(buckets))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*layout)
-            .parquet(table_path)
-        )
+        buckets = kept[0]
+        if read_if_written(spark, f"{redo_dir}/complete-{merge_id}") is None:
+            fresh = with_bucket(current_actions(incoming), buckets)
+            touched = fresh.select(BUCKET).distinct()
+            old = stored.join(touched, BUCKET, "left_semi").select(*ACTION_COLUMNS, BUCKET)
+            merged = with_bucket(current_actions(old.unionByName(fresh.select(*ACTION_COLUMNS, BUCKET))), buckets)
+            merged = _by_bucket(merged, buckets, files_per_bucket).withColumn(BUCKETS, F.lit(buckets))
+            write_table(merged, f"{redo_dir}/rows", layout)
+            write_table(spark.range(1), f"{redo_dir}/complete-{merge_id}")
+        merged = spark.read.parquet(f"{redo_dir}/rows")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(table_path)
     # Drop the session's cached file listing of the rewritten buckets.
     spark.catalog.refreshByPath(table_path)
     return spark.read.parquet(table_path).select(*ACTION_COLUMNS)

@@ -80,7 +80,7 @@ def ingest_contract_inventory(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def upsert_current_actions(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None, buckets: int = 16
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Merge every delivered action version into the current-actions table.
 

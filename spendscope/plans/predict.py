@@ -34,6 +34,9 @@ CATEGORICAL = [
     "eight_a_flag",
 ]
 
+#: Columns of the action table that the features are made of.
+FEATURE_SOURCES = ["co_bus_size_determination_code", "dollars_obligated", *(c for c in CATEGORICAL if c not in ("naics_sector", "psc_group"))]
+
 
 def size_features(actions: DataFrame) -> DataFrame:
     """Model inputs: label (1 small, 0 other, NULL unknown) and the feature columns."""
@@ -82,7 +85,7 @@ def predict_business_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     Trains on current versions whose size code is ``S`` or ``O`` and scores
     the current versions whose code is NULL or empty.
     """
-    features = size_features(current_actions(read_actions(spark, tables_dir)))
+    features = size_features(current_actions(read_actions(spark, tables_dir), FEATURE_SOURCES))
     model = fit_size_model(features)
     missing = features.where(F.col("size_code").isNull() | (F.col("size_code") == ""))
     return score(model, missing)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.functions import in_fiscal_year
 from spendscope.operators import approx, prepare, quality, summaries
 from spendscope.operators.current import current_actions
 from spendscope.operators.market import select_vehicle_ids
@@ -23,14 +24,13 @@ def prepare_transactions(
 ) -> DataFrame:
     """Default flags, add the combined key, split into training and testing years.
 
-    Writes the two sets as two tables, ``training`` and ``testing``, and
-    returns both as one DataFrame with a ``split`` column.
+    Writes the two sets as two tables, ``training`` and ``testing``, each from its own
+    year's part of the actions, and returns both as one DataFrame with a ``split`` column.
     """
     out_dir = out_dir or job_dir(spark, "prepare_transactions")
     prepared = prepare.prepare_transactions(read_actions(spark, tables_dir), training_year, testing_year)
-    both = write_table(prepared, f"{out_dir}/prepared", ["split"])
-    training = write_table(both.where(both.split == "training"), f"{out_dir}/training")
-    testing = write_table(both.where(both.split == "testing"), f"{out_dir}/testing")
+    training = write_table(prepared.where(in_fiscal_year(training_year) & (prepared.split == "training")), f"{out_dir}/training")
+    testing = write_table(prepared.where(in_fiscal_year(testing_year) & (prepared.split == "testing")), f"{out_dir}/testing")
     return training.unionByName(testing).select(*prepare.PREPARED_COLUMNS)
 
 

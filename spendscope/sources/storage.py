@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +41,16 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/spendscope/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there. Any other failure to read it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_table(
     df: DataFrame,
     path: str,

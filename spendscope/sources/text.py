@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from spendscope import schema
 from spendscope.sources.quoted import parse_records, read_records, typed_value
+from spendscope.sources.storage import job_dir, write_table
 
 
 def read_csv(
@@ -111,7 +112,10 @@ def located_lines(text: DataFrame, name_column: str | None = None) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number located lines from 1 per file, from a small per-block table of line counts."""
+    """Number located lines from 1 per file, from a small per-block table of line counts.
+
+    That table is written first, so Spark knows its size and need not move the lines to meet it.
+    """
     raw = located.withColumn("row_id", F.monotonically_increasing_id())
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
@@ -119,6 +123,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
     )
+    blocks = write_table(blocks, f"{job_dir(located.sparkSession, 'line-numbers')}/blocks")
     return raw.join(blocks, ["file_path", "block_start"], "inner").select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias("line_number"),

@@ -8,10 +8,8 @@ row arriving years after its signing date still updates its own fiscal year.
   result and writes it as a snapshot folder named by the batch id; the
   output table is the newest snapshot. Each batch costs the size of the
   result, not of the history.
-* The current-actions job keeps one state row per action, so it runs in
-  update mode and appends each batch's changed actions to a changelog that
-  is compacted into a snapshot every few batches; the current table is the
-  newest row of every action.
+* The current-actions job merges each batch into a table with one row per
+  action, of which it rewrites only the parts that the batch touches.
 
 Every job takes ``out_dir`` (checkpoint and tables live below it). Passing
 the same ``out_dir`` again resumes from the checkpoint; the jobs process
@@ -29,10 +27,12 @@ from pyspark.sql import functions as F
 from spendscope import schema
 from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year, in_fiscal_years
 from spendscope.functions.money import total_dollars, zero_dollars
+from spendscope.operators.current import merge_current_actions
 from spendscope.sources import job_dir
 from spendscope.sources.extract import extract_line_rejects, parse_extract_lines
+from spendscope.sources.storage import read_if_written
 from spendscope.sources.text import located_lines, number_lines
-from spendscope.streaming.sinks import BATCH, latest_rows, latest_snapshot, read_batches, write_batch
+from spendscope.streaming.sinks import latest_snapshot, read_batches, write_batch
 
 
 def feed(
@@ -100,61 +100,6 @@ def _snapshot_job(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataF
     return latest_snapshot(written)
 
 
-def _changelog_job(
-    spark: SparkSession,
-    stream: DataFrame,
-    out_dir: str,
-    key: list[str],
-    compact_every: int = 10,
-) -> DataFrame:
-    """Update-mode changelog with periodic compaction.
-
-    Each batch appends its changed keys to ``changes/batch_id=N``. Every
-    ``compact_every`` batches the newest snapshot and the changes since are
-    reduced to one row per key and written as ``snapshots/batch_id=N``; the
-    current table is that snapshot plus the changes after it, so neither
-    writing nor reading grows with the age of the stream.
-    """
-    changes = f"{out_dir}/changes"
-    snapshots = f"{out_dir}/snapshots"
-
-    def current(upto: int | None = None) -> DataFrame | None:
-        snap = read_batches(spark, snapshots)
-        log = read_batches(spark, changes)
-        parts = []
-        since = -1
-        if snap is not None:
-            if upto is not None:
-                snap = snap.where(F.col(BATCH) <= upto)
-            since = snap.agg(F.max(BATCH)).collect()[0][0]
-            if since is None:
-                since = -1
-            else:
-                parts.append(snap.where(F.col(BATCH) == since))
-        if log is not None:
-            recent = log.where(F.col(BATCH) > since)
-            if upto is not None:
-                recent = recent.where(F.col(BATCH) <= upto)
-            parts.append(recent)
-        if not parts:
-            return None
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        return latest_rows(merged, key)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            write_batch(current(upto=batch_id), snapshots, batch_id)
-
-    _run(stream, out_dir, handle)
-    result = current()
-    if result is None:
-        return spark.createDataFrame([], stream.schema)
-    return result
-
-
 def stream_category_totals(
     spark: SparkSession,
     tables_dir: str,
@@ -225,23 +170,28 @@ def stream_current_actions(
     tables_dir: str,
     out_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int = 10,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The current version of every action, kept from the action feed.
 
-    State holds one candidate per action (the greatest last_modified_ts,
-    then record_id); with no watermark no action's state is ever dropped,
-    so a version arriving at any time later is still applied, and an older
-    or re-delivered version changes nothing.
+    Each batch is merged into the table ``current_actions`` below ``out_dir``, which
+    other jobs can read at any time between batches. The table holds one
+    version of every action ever delivered, so a version arriving at any time
+    later is still applied, and an older or re-delivered version changes
+    nothing. A batch that is run again after a stop finishes its merge.
     """
     out_dir = out_dir or job_dir(spark, "stream_current_actions")
     actions = feed(spark, tables_dir, "contract_actions", schema.ACTIONS, max_files_per_trigger)
-    rest = [c for c in schema.ACTION_COLUMNS if c not in schema.ACTION_KEY]
-    current = actions.groupBy(*schema.ACTION_KEY).agg(
-        F.max_by(F.struct(*rest), F.struct("last_modified_ts", "record_id")).alias("v")
-    )
-    flat = current.select(*schema.ACTION_KEY, "v.*")
-    return _changelog_job(spark, flat, out_dir, schema.ACTION_KEY, compact_every).select(*schema.ACTION_COLUMNS)
+    table = f"{out_dir}/current_actions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_current_actions(batch, table, buckets, redo_dir=f"{out_dir}/last-merge", merge_id=batch_id)
+
+    _run(actions, out_dir, handle, output_mode="append")
+    written = read_if_written(spark, table)
+    if written is None:
+        return spark.createDataFrame([], schema.ACTIONS)
+    return written.select(*schema.ACTION_COLUMNS)
 
 
 def stream_addressable_spend(

@@ -8,8 +8,12 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from spendscope import schema
+from spendscope.operators.current import current_actions, merge_current_actions
 from spendscope.plans import expected_sql
+from spendscope.sources import read_actions
 from spendscope.streaming import jobs
+from spendscope.streaming.sinks import read_batches
 from tests.frames import diff, duck_rows, duckdb_over, spark_rows
 
 
@@ -76,15 +80,34 @@ def test_rerun_without_new_files_changes_nothing(spark, sf0001, scratch):
     assert diff(first, again) is None
 
 
-@pytest.mark.parametrize("compact_every", [2, 4])
-def test_compacted_changelog_gives_batch_result(spark, sf0001, scratch, compact_every):
-    got = run_in_two_parts(
-        spark, sf0001, scratch, jobs.stream_current_actions, "contract_actions", compact_every=compact_every
-    )
-    expected = duck_rows(duckdb_over(sf0001), expected_sql("stream_current_actions"))
-    problem = diff(spark_rows(got), expected)
+def test_other_jobs_read_the_current_table_between_runs(spark, sf0001, scratch):
+    run_in_two_parts(spark, sf0001, scratch, jobs.stream_current_actions, "contract_actions", buckets=3)
+    table = spark.read.parquet(os.path.join(scratch, "out", "current_actions"))
+    assert sorted(r.bucket for r in table.select("bucket").distinct().collect()) == [0, 1, 2]
+    problem = diff(spark_rows(table.select(*schema.ACTION_COLUMNS)), duck_rows(duckdb_over(sf0001), expected_sql("stream_current_actions")))
     assert problem is None, problem
-    assert os.path.isdir(os.path.join(scratch, "out", "snapshots"))
+
+
+def test_an_interrupted_merge_is_finished(spark, sf0001, scratch):
+    """A merge stops after it has taken a bucket's old rows away; running it again brings all rows back."""
+    actions = read_actions(spark, sf0001)
+    table, redo = os.path.join(scratch, "table"), os.path.join(scratch, "redo")
+    late = actions.where("record_id % 5 = 0")
+    merge_current_actions(actions.where("record_id % 5 <> 0"), table, buckets=2)
+    merge_current_actions(late, table, redo_dir=redo)
+    shutil.rmtree(os.path.join(table, "buckets=2", "bucket=1"))
+    again = merge_current_actions(late, table, redo_dir=redo)
+    expected = current_actions(actions).select(again.columns)
+    assert again.count() == expected.count() and again.exceptAll(expected).count() == 0
+
+
+def test_only_a_missing_folder_means_that_nothing_was_written(spark, scratch):
+    assert read_batches(spark, os.path.join(scratch, "none")) is None
+    os.makedirs(os.path.join(scratch, "broken", "batch_id=0"))
+    with open(os.path.join(scratch, "broken", "batch_id=0", "part-0.parquet"), "w") as file:
+        file.write("not a table")  # made-up damage
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_batches(spark, os.path.join(scratch, "broken"))
 
 
 def write_extract_files(lines_table: str, folder: str, names: list[str] | None = None) -> list[str]:
