@@ -11,6 +11,7 @@ the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -36,11 +37,13 @@ BLOCKS = frozenset(
 #: Elements whose text is never shown as part of a page's text.
 HIDDEN = frozenset("script style head title noscript template svg iframe object select option button textarea canvas audio video math datalist".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold text itself. Their ids are often made of it, so their names say nothing of what surrounds the article.
+TEXTS = HEADINGS | {"p", "pre", "blockquote"}
 #: Elements that hold no content, so that they have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that surround something other than the article.
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
-#: Words of a class, an id or a role that say the same of any element.
+#: Words of a class, an id or a role that say the same of any container.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal "
     "overlay newsletter subscribe signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer header masthead "
@@ -50,6 +53,7 @@ ASIDE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 
 MOST_LINKS, SHORT, LONG, FEW_STOPS, MANY_STOPS = 0.2, 70, 200, 0.05, 0.12
+MOST_LINKS_IN_PROSE = 0.5
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 GOOD, BAD, OPEN = 1, 0, None
@@ -78,7 +82,8 @@ class Block:
         if self.part and self.heading and len(self.text) < LONG:
             return OPEN  # an article's headings often link to it
         if self.linked > MOST_LINKS * len(self.text):
-            return BAD
+            prose = len(self.text) >= SHORT and self.linked <= MOST_LINKS_IN_PROSE * len(self.text)
+            return GOOD if prose and self.stops() >= MANY_STOPS else BAD
         if len(self.text) < SHORT:
             return BAD if self.linked and not self.part else OPEN
         stops = self.stops()
@@ -94,9 +99,19 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, bool]] = []  # elements around, each with its part and whether it is beside the article
+        self.names: Counter[str] = Counter()  # how many elements of each name are open
         self.parts = self.hidden = self.links = 0
         self.block = Block(0, False)
 
+    def push(self, tag: str, part: int, aside: bool) -> None:
+        self.open.append((tag, part, aside))
+        self.names[tag] += 1
+
+    def pop(self) -> str:
+        tag = self.open.pop()[0]
+        self.names[tag] -= 1
+        return tag
+
     def cut(self) -> None:
         self.block.text = " ".join("".join(self.block.pieces).split())
         if self.block.text:
@@ -107,30 +122,30 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN:
             self.hidden += 1
-            self.open.append((tag, *(self.open[-1][1:] if self.open else (0, False))))
+            self.push(tag, *(self.open[-1][1:] if self.open else (0, False)))
         elif tag == "br":
             self.handle_data("\n")
         elif tag == "a":
             self.links += 1
         elif tag in BLOCKS:
             if self.open and self.open[-1][0] == "head":  # its end tag may be left out
-                self.open.pop()
+                self.pop()
                 self.hidden -= 1
             if tag in ("article", "main"):  # neither stands in a menu, so an open menu was left unclosed
                 while self.open and self.open[-1][0] in ("nav", "menu", "ul", "ol", "li"):
-                    self.open.pop()
+                    self.pop()
             part, aside = self.open[-1][1:] if self.open else (0, False)
             names = [x.lower() for key, value in attrs if key in ("class", "id", "role", "itemprop") for x in (value or "").split()]
             says = {x.lower() for key, value in attrs if key in ("class", "id", "role", "itemprop") for name in (value or "").split() if not re.match("(has|with|no)[-_]", name) for x in _NAME.findall(name)}
-            about = tag not in ("html", "body", "main")
+            about = tag not in ("html", "body", "main") and tag not in TEXTS
             aside = aside or tag in ASIDE or about and bool(says & (ASIDE_WORDS if tag != "article" else {"comment", "comments"}))
             if not part and not aside and (tag in ("article", "main") or not MAIN_WORDS.isdisjoint(names)):
                 self.parts += 1
                 part = self.parts
             if tag not in VOID:
                 if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and self.open and self.open[-1][0] == tag:
-                    self.open.pop()  # its end tag may be left out
-                self.open.append((tag, part, aside))
+                    self.pop()  # its end tag may be left out
+                self.push(tag, part, aside)
             self.links = 0
             self.cut()
             self.block.part, self.block.aside, self.block.heading = part, aside, tag in HEADINGS
@@ -139,8 +154,8 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links = max(self.links - 1, 0)
         elif tag in BLOCKS or tag in HIDDEN:
-            if any(x[0] == tag for x in self.open):
-                while (name := self.open.pop()[0]) != tag:
+            if self.names[tag]:
+                while (name := self.pop()) != tag:
                     self.hidden -= name in HIDDEN
                 self.hidden -= tag in HIDDEN
             if tag in BLOCKS:
@@ -162,7 +177,7 @@ def blocks_of(html: str) -> list[Block]:
     return parser.blocks
 
 
-def nearest(labels: list[int | None], places: Iterable[int]) -> list[int | None]:
+def nearest(labels: dict[int, int | None], places: Iterable[int]) -> list[int | None]:
     """For each place the decided label before it, with its distance, as far as there is one."""
     out, last, at = [], OPEN, 0
     for i in places:
@@ -190,10 +205,8 @@ def main_text(html: str | None) -> str:
     for part, places in parts.items():
         members = [blocks[i] for i in places]
         known_language = any(len(x.text) >= SHORT and x.stops() >= FEW_STOPS for x in members)
-        labels: list[int | None] = [OPEN] * len(blocks)
-        for i, x in zip(places, members):
-            labels[i] = x.first_label(known_language)
-        follow = GOOD in labels or not part
+        labels = {i: x.first_label(known_language) for i, x in zip(places, members)}
+        follow = GOOD in labels.values() or not part
         before = nearest(labels, places)
         after = nearest(labels, reversed(places))[::-1]
         for i, x, (left, m), (right, n) in zip(places, members, before, after):

@@ -82,7 +82,7 @@ def _one(values: np.ndarray, kind: pa.DataType) -> pa.Array:
 def _parts(ranks: bytes):
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            ids, texts, held = batch.column(0).to_numpy(False), batch.column(1).to_pylist(), batch.column(2).to_numpy(False).astype(bool)
+            ids, texts, held, rows_before = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_numpy(False).astype(bool), batch.column(3)
             for start, end in slices(texts, PART_CHARS):
                 words = words_of(texts[start:end])
                 hashes, first, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -92,12 +92,12 @@ def _parts(ranks: bytes):
                 spelled = [words.data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
                 subwords, sizes = subwords_of(spelled, ranks)
                 columns = {
-                    "doc_ids": (ids[start:end], pa.int64()), "held_out": (held[start:end], pa.bool_()), "counts": (counts, pa.int32()),
+                    "doc_ids": (ids.slice(start, end - start), pa.int64()), "held_out": (held[start:end], pa.bool_()), "counts": (counts, pa.int32()),
                     "codes": (codes, pa.int32()), "hashes": (hashes.view(np.int64), pa.int64()), "uses": (uses, pa.int64()),
                     "subwords": (subwords, pa.int32()), "sizes": (sizes, pa.int32()),
                 }
                 lists = {name: _one(values, kind) for name, (values, kind) in columns.items()}
-                part = pa.array([int(ids[start])], pa.int64())
+                part = pa.array([rows_before[start].as_py()], pa.int64())
                 yield pa.RecordBatch.from_arrays([part, *lists.values()], names=["part", *lists])
 
     return cut
@@ -452,13 +452,14 @@ def score_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     score``. A text's tokens are its words and one end. ``base_score`` sums the
     log10 of the tokens' smoothed shares of all training tokens, ``score`` is the
     model's log10 probability. A null or empty text has its end only; a null
-    ``held_out`` counts as true. Without training texts every score still is a number.
+    ``held_out`` counts as true. Repeated rows and rows without an id are scored like others. Without training texts every score still is a number.
     """
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     folder = job_dir(documents.sparkSession, "language-model")
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    cut = documents.where("doc_id IS NOT NULL").mapInArrow(_parts(ranks), PART)
+    # A part is numbered by its first row, as ids can be repeated or missing.
+    cut = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_parts(ranks), PART)
     cut.write.option("compression", "zstd").parquet(f"{folder}/parts")
     parts = documents.sparkSession.read.schema(cut.schema).parquet(f"{folder}/parts")
     counts = parts.select(F.explode(F.arrays_zip("hashes", "uses")).alias("x")).where("x.uses > 0").groupBy("x.hashes").agg(F.sum("x.uses").alias("n"))

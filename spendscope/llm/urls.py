@@ -51,10 +51,10 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """The keys of all rules that could fit, the longest first."""
+def rule_keys(host: Column, path: Column, lengths: list[int], most_labels: int) -> Column:
+    """The keys of all rules that could fit, the longest first; no rule's host has more than ``most_labels`` labels."""
     labels = F.split(host, r"\.")
-    endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    endings = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array_distinct(F.array(*(F.substring(path, 1, n) for n in lengths)))
     keys = F.flatten(F.transform(endings, lambda x: F.transform(starts, lambda y: F.concat(x, y))))
     return F.reverse(F.array_sort(F.transform(F.array_distinct(keys), lambda x: F.struct(F.length(x).alias("n"), x.alias("key")))))
@@ -147,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow") -> D
     spark = pages.sparkSession
     lengths = sorted({len(x.path) for x in rules})
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    keys = rule_keys(F.col("host"), F.col("path"), lengths or [0])
+    keys = rule_keys(F.col("host"), F.col("path"), lengths or [0], max((x.host.count(".") + 1 for x in rules), default=1))
     # Pages of one host and section share their keys, so these are told apart once.
     short = F.substring("path", 1, max(lengths, default=0))
     universe = parts.select("host", short.alias("path")).distinct().select(F.explode(keys).alias("x")).select("x.key").distinct()

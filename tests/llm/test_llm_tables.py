@@ -90,6 +90,11 @@ def test_url_rules_and_cascade(spark):
     assert len(cascade.levels) > 1
 
 
+def test_hosts_with_many_labels_take_linear_time(spark):
+    pages = spark.createDataFrame([(1, "h://" + "a." * 20_000 + "org/x")], "page_id long, url string")
+    assert urls.judge_urls(pages, [urls.Rule("a.org", "/x", "block")]).first().rule == "a.org/x"
+
+
 def test_license_notices(spark):
     text = "word " * 40 + "Licensed under the Apache License,\nVersion 2.0. " + "more " * 50 + "released under the MIT license"
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "the MIT License"), (5, "This work is licensed under the GNU General Public License, version 3.")], "doc_id long, text string")
@@ -156,13 +161,21 @@ def test_language_model_base_scores(spark, texts):
         assert math.isfinite(found[i].score) and found[i].score < 0
 
 
+def test_language_model_scores_repeated_rows_alike(spark):
+    rows = [(1, "red apple red apple", False), (2, "green pear", True), (None, "red pear", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    docs = docs.coalesce(1).union(docs.coalesce(1)).withColumn("part", F.lit("clash"))
+    found = language_model.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    assert len(found) == 6 and len({(x.doc_id, round(x.score, 6)) for x in found}) == 3
+
+
 def test_attention_learns_from_all_training_texts(spark):
     # Made-up texts: which word comes third depends on the first, and is seen only in texts far into the table.
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = file.read()
     rows = [(i, "red apple " * 8 if i < 900 else "green pear " * 8, False) for i in range(1200)]
-    parts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1).mapInArrow(language_model._parts(ranks), language_model.PART)
+    parts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1).withColumn("row", F.monotonically_increasing_id()).mapInArrow(language_model._parts(ranks), language_model.PART)
     model = language_model._learn(parts.withColumn("known", F.array().cast("array<bigint>")), ranks, 1200 * 17, 1200)
     before = Attention(model.attention.branches).rows
     changed = (model.attention.rows != before).any(axis=1)

@@ -49,6 +49,19 @@ def test_main_text_judges_blocks_inside_and_outside_of_a_marked_article():
     assert html_text.main_text(f"<nav>Menu</nav><main><h1>Дождь</h1><p>{other}</p></main>") == f"Дождь\n{other}"
 
 
+def test_main_text_keeps_headings_and_linked_prose():
+    prose = "It was one of <a href=a>the days on which the rain fell</a> and the town was as quiet as in the night before it."
+    plain = prose.replace("<a href=a>", "").replace("</a>", "")
+    body = f'<h2 id="social-history">Social history</h2><p class="share">{prose}</p><h2 id="search-algorithms">Search</h2><p>{prose}</p>'
+    page = f'<nav>Menu</nav><article>{body}<div class="share"><a href=b>Share this</a></div><section id="comments"><p>{prose}</p></section></article>'
+    assert html_text.main_text(page) == f"Social history\n{plain}\nSearch\n{plain}"
+
+
+def test_unclosed_elements_take_linear_time():
+    for html in ("<div>" * 100_000 + "x" + "</p>" * 100_000, "<article>x</article>" * 20_000):
+        assert html_text.main_text(html).strip("x\n") == ""
+
+
 def test_main_text_without_marks_follows_the_density_rules():
     good = "It was one of the days on which the rain fell and the town was as quiet as in the night before it."
     page = f"<body><p><a href=x>Home</a> <a href=y>News</a></p><p>{good}</p><p>So it went.</p><form>Name</form></body>"
