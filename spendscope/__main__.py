@@ -17,10 +17,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from spendscope.plans import addressability, ingest, market, pool, predict, summaries, vehicles
+from spendscope.plans import addressability, history, ingest, market, pool, predict, summaries, vehicles
 from spendscope.streaming import jobs as streams
 
-MODULES = [addressability, summaries, market, pool, vehicles, ingest, predict, streams]
+MODULES = [addressability, summaries, market, pool, vehicles, history, ingest, predict, streams]
 
 
 def find_job(name: str):

@@ -1,18 +1,21 @@
 """Managing contract vehicles: one name each, contract limits, migration of open spend, dependence on vendors.
 
-The three reports work on current action versions and reduce them to small
+The reports work on current action versions and reduce them to small
 aggregates before any join, so a contract id, vehicle or vendor that holds a large
 share of all actions costs a few rows per task.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions import COMBO, fiscal_year, has_combo, in_fiscal_year, in_fiscal_years
 from spendscope.functions.money import total_dollars, zero_dollars
 from spendscope.operators.current import current_actions
+from spendscope.sources.storage import job_dir, write_table
 
 ACTION_NAMES = ["contract_name", "official_bic_contract"]
 LISTING = ["contract_name", "unique_contract_id", "effective_date", "expiration_date", "ceiling_amount"]
@@ -136,3 +139,65 @@ def vendor_concentration(actions: DataFrame, top: int = 4, first_year: int = 201
     tops = vendors.where(counts).withColumn("place", F.row_number().over(largest)).where(F.col("place") <= top).groupBy(*group).agg(total_dollars("dollars").alias("top_dollars"))
     share = F.when(F.col("total_dollars") > 0, F.col("top_dollars").cast("double") / F.col("total_dollars").cast("double"))
     return totals.join(tops, group, "left").withColumn("top_dollars", F.coalesce("top_dollars", zero_dollars())).select(*group, "vendors", "total_dollars", "top_dollars", share.alias("top_share"))
+
+
+TIERS = ["BIC", "TIER2", "TIER1"]  #: from the best managed contracts down
+
+
+def spend_under_management(actions: DataFrame, inventory: DataFrame, first_year: int = 2012, last_year: int = 2017) -> DataFrame:
+    """Dollars of each year, agency and category by the tier of the contract that they went through.
+
+    An id listed in several tiers counts for the best of them. Everything else, orders
+    without a listed contract included, is unmanaged.
+    """
+    place = F.array_position(F.array(*map(F.lit, TIERS)), F.col("tier"))
+    tiers = inventory.where(F.col("tier").isin(TIERS)).groupBy(F.col("unique_contract_id").alias("reference_piid")).agg(F.min(place).alias("place"))
+    group = ["fiscal_year", "agency_id", "level_1_category"]
+    spend = (
+        current_actions(actions, ["reference_piid", "date_signed", "level_1_category", "dollars_obligated"])
+        .where(in_fiscal_years(first_year, last_year))
+        .groupBy(fiscal_year().alias("fiscal_year"), *group[1:], "reference_piid")
+        .agg(total_dollars("dollars_obligated").alias("dollars"), F.count(F.lit(1)).alias("actions"))
+        .join(tiers, "reference_piid", "left")
+    )
+
+    def of(condition: Column) -> Column:
+        return F.coalesce(total_dollars(F.when(condition, F.col("dollars"))), zero_dollars())
+
+    sums = {f"{tier.lower()}_dollars": of(F.col("place") == i) for i, tier in enumerate(TIERS, 1)} | {"unmanaged_dollars": of(F.col("place").isNull())}
+    found = spend.groupBy(*group).agg(F.sum("actions").cast("bigint").alias("actions"), *(c.alias(name) for name, c in sums.items()), F.coalesce(total_dollars("dollars"), zero_dollars()).alias("total_dollars"))
+    managed = (F.col("total_dollars") - F.col("unmanaged_dollars")).cast("double") / F.col("total_dollars").cast("double")
+    return found.withColumn("managed_share", F.when(F.col("total_dollars") != 0, managed))
+
+
+ORDER = "position int, vehicle string, added_combos bigint, added_dollars decimal(28,2), covered_dollars decimal(28,2), covered_share double"
+
+
+def vehicle_consolidation_order(actions: DataFrame, training_year: int = 2015, testing_year: int = 2016) -> DataFrame:
+    """Best-in-class vehicles in the order in which each adds most market dollars to those before it.
+
+    Code pairs are reduced to one row for each set of vehicles that sells them, with
+    their number and worth. Each step is one aggregation over these rows, and only
+    its winner comes to the driver.
+    """
+    spark = actions.sparkSession
+    current = current_actions(actions, ["official_bic_contract", "date_signed", "dollars_obligated", *COMBO])
+    current = current.where(in_fiscal_year(training_year) | in_fiscal_year(testing_year))
+    trained = in_fiscal_year(training_year) & on_bic_vehicle()
+    worth = F.when(in_fiscal_year(testing_year), F.col("dollars_obligated"))
+    pairs = current.groupBy(*COMBO).agg(F.array_sort(F.collect_set(F.when(trained, F.col("official_bic_contract")))).alias("vehicles"), F.coalesce(total_dollars(worth), zero_dollars()).alias("dollars"))
+    sets = pairs.groupBy(F.when(has_combo(), F.col("vehicles")).alias("vehicles")).agg(F.count(F.lit(1)).alias("combos"), total_dollars("dollars").alias("dollars"))
+    sets = write_table(sets, f"{job_dir(spark, 'vehicle-consolidation')}/sets")
+    market = sets.agg(total_dollars("dollars")).first()[0]
+
+    steps: list[tuple] = []
+    covered = Decimal(0)
+    while True:
+        taken = F.array(*(F.lit(step[1]) for step in steps)).cast("array<string>")
+        left = sets.where(~F.arrays_overlap("vehicles", taken)).select(F.explode("vehicles").alias("vehicle"), "combos", "dollars")
+        gains = left.groupBy("vehicle").agg(F.sum("combos").alias("combos"), total_dollars("dollars").alias("dollars")).where("dollars > 0")
+        best = gains.orderBy(F.desc("dollars"), "vehicle").first()
+        if best is None:
+            return spark.createDataFrame(steps, ORDER)
+        covered += best.dollars
+        steps.append((len(steps) + 1, best.vehicle, best.combos, best.dollars, covered, float(covered) / float(market) if market else None))

@@ -34,3 +34,13 @@ def vehicle_migration_plan(spark: SparkSession, tables_dir: str, training_year:
 def vendor_concentration(spark: SparkSession, tables_dir: str, top: int = 4) -> DataFrame:
     """The share of each vehicle's yearly dollars that its top vendors hold."""
     return ops.vendor_concentration(read_actions(spark, tables_dir), top)
+
+
+def spend_under_management(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollars per year, agency and category by the tier of the contracts they went through."""
+    return ops.spend_under_management(read_actions(spark, tables_dir), read_inventory(spark, tables_dir))
+
+
+def vehicle_consolidation_order(spark: SparkSession, tables_dir: str, training_year: int = 2015, testing_year: int = 2016) -> DataFrame:
+    """Best-in-class vehicles ranked by the market dollars each adds to those before it."""
+    return ops.vehicle_consolidation_order(read_actions(spark, tables_dir), training_year, testing_year)
