@@ -45,20 +45,24 @@ BITMAP_WORDS = 16
 FILTER_KEYS = 7_000_000
 
 
-def permute(x: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """A fixed permutation of the 32-bit numbers."""
+#: Odd multipliers of the two permutations.
+SCATTER, CIRCULANT = (0x21F0AAAD, 0xD35A2D97), (0x7FEB352D, 0x846CA68B)
+
+
+def permute(x: np.ndarray, out: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
+    """A fixed permutation of the 32-bit numbers for each pair of odd ``factors``."""
     np.right_shift(x, 16, out=out)
     out ^= x
-    out *= np.uint32(0x7FEB352D)
+    out *= np.uint32(factors[0])
     out ^= out >> np.uint32(15)
-    out *= np.uint32(0x846CA68B)
+    out *= np.uint32(factors[1])
     out ^= out >> np.uint32(16)
     return out
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """Circulant MinHash: one row of ``size`` coordinates for each set that isn't empty."""
-    places = permute((hashes >> np.uint64(32)).astype(np.uint32), np.empty(len(hashes), dtype=np.uint32))
+    places = permute((hashes >> np.uint64(32)).astype(np.uint32), np.empty(len(hashes), dtype=np.uint32), SCATTER)
     out = np.empty((len(offsets) - 1, size), dtype=np.uint32)
     # As many sets at a time as fit a processor's cache.
     start = 0
@@ -68,7 +72,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray
         bounds = offsets[start:end] - offsets[start]
         shifted, spare = part.copy(), np.empty(len(part), dtype=np.uint32)
         for k in range(size):
-            out[start:end, k] = np.minimum.reduceat(permute(shifted, spare), bounds)
+            out[start:end, k] = np.minimum.reduceat(permute(shifted, spare, CIRCULANT), bounds)
             shifted += np.uint32(1)
         start = end
     return out
@@ -196,21 +200,26 @@ def _possible(percent: int) -> str:
 def _across(members: DataFrame, found: DataFrame, docs: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links between components that still share a bucket.
 
-    Only shingles that occur in several of these documents can be common to
-    two of them, so their number bounds a document's similarity to any other.
+    Only shingles that occur in several components can be common to documents
+    of two, so their number bounds a document's similarity to any other. That
+    leaves few members of a large family whose looser relatives share its buckets.
+    The rest meet by bucket and pair of components, never within a component.
     """
     members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = write_table(members.join(mixed.where("low <> high").select("bucket"), "bucket"), f"{folder}/mixed")
-    sets = _sets_of(docs, members.select("id"), f"{folder}/mixed-sets").join(members.select("id"), "id", "left_semi")
-    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
-    several = shingles.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    owners = members.select("id", "component").distinct()
+    sets = _sets_of(docs, owners.select("id"), f"{folder}/mixed-sets").join(owners, "id")
+    shingles = sets.select("id", "component", F.explode("shingles").alias("shingle"))
+    several = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     shared = shingles.join(several.select("shingle"), "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
-    shared = write_table(shared, f"{folder}/shared")
     able = members.join(shared, "id").where(f"100L * shared >= {percent}L * n").drop("typical")
+    able = write_table(able, f"{folder}/able")
     a = able.withColumnsRenamed({"id": "a", "sketch": "sketch_a", "shown": "shown_a", "component": "of_a", "shared": "shared_a"})
     b = able.withColumnsRenamed({"id": "b", "n": "m", "sketch": "sketch_b", "shown": "shown_b", "component": "of_b", "shared": "shared_b"})
+    components = able.select("bucket", "component").distinct()
+    meeting = components.withColumnRenamed("component", "of_a").join(components.withColumnRenamed("component", "of_b"), "bucket").where("of_a < of_b")
     most = "least(shared_a, shared_b)"
-    possible = F.expr(f"of_a < of_b AND 100L * {most} >= {percent}L * (n + m - {most}) AND {_possible(percent)}")
-    pairs = a.join(b, (a.bucket == b.bucket) & possible).select("a", "b").distinct()
+    possible = F.expr(f"100L * {most} >= {percent}L * (n + m - {most}) AND {_possible(percent)}")
+    pairs = a.join(meeting, ["bucket", "of_a"]).join(b, ["bucket", "of_b"]).where(possible).select("a", "b").distinct()
     return _confirmed(pairs, docs, percent, f"{folder}/across")

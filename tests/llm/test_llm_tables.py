@@ -54,6 +54,27 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def family(copies: int, relatives: int, words: int = 120) -> dict[int, str]:
+    """Near copies of one text, a word changed in each, and texts that share about three quarters of its shingles."""
+    draw = random.Random(4)
+    text = [f"w{i}" for i in range(words)]
+    rows = {}
+    for i in range(copies + relatives):
+        changed = list(text)
+        for at in draw.sample(range(words), 1 if i < copies else draw.choice([3, 4, 5])):
+            changed[at] = f"x{i}-{at}"
+        rows[1000 - i if i % 2 else 1000 + i] = " ".join(changed)
+    return rows
+
+
+def test_relatives_of_a_family_are_linked_as_by_brute_force(spark):
+    texts = family(80, 40)
+    classes = brute_classes(texts)
+    assert 1 < len(set(classes.values())) < 40
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(docs).collect()} == classes
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = random.Random(2)
     rows = [(i, [draw.choice([-1.0, 0.0, 0.5, draw.gauss(0, 1)]) for _ in range(6)]) for i in range(300)]
