@@ -24,6 +24,8 @@ Q = 12
 EDIT_RATE = 0.05
 #: Characters of benchmark items that one index holds; further items fill further indexes.
 INDEX_CHARS = 1 << 22
+#: Shared q-grams looked at together; a long run of one sign shares many with an item that has one, too.
+PAIRS = 1 << 22
 
 MATCH = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 
@@ -88,21 +90,39 @@ class BenchmarkIndex:
         at, found = at[same], found[same]
         if len(at) < self.least:
             return
+        ends = np.cumsum(self.counts[found])
+        cuts = [0, *(np.searchsorted(ends, np.arange(PAIRS, ends[-1], PAIRS)) + 1).tolist(), len(at)] if len(at) else [0, 0]
+        parts = [slice(*x) for x in zip(cuts, cuts[1:])]
+
+        counted = [np.unique(self._bands(at[x], found[x])[0], return_counts=True) for x in parts]
+        keys, where = np.unique(np.concatenate([x for x, _ in counted]), return_inverse=True)
+        shared = np.bincount(where, np.concatenate([n for _, n in counted]), len(keys))
+        keys = keys[shared >= self.bounds[keys >> 40]]
+        if not len(keys):
+            return
+        # A q-gram of the item counts once, however often the band has it.
+        longest = int(self.place.max()) + 1
+        places = []
+        for x in parts:
+            key, place = self._bands(at[x], found[x])
+            where = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            same = keys[where] == key
+            places.append(np.unique(where[same] * longest + place[same]))
+        shared = np.bincount(np.unique(np.concatenate(places)) // longest, minlength=len(keys))
+        keys = keys[shared >= self.bounds[keys >> 40]]
+        for i, b in zip((keys >> 40).tolist(), ((keys & (1 << 40) - 1) - (1 << 32)).tolist()):
+            width = int(self.budgets[i]) + 1
+            yield i, b * width, (b + 2) * width - 1
+
+    def _bands(self, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and band, as one number, and the place in the item, for q-grams ``found`` at some places of a text."""
         counts = self.counts[found]
         turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         entry = np.repeat(self.firsts[found], counts) + turn
-        item = self.item[entry]
-        diagonal = np.repeat(at, counts) - self.place[entry]
-        width = self.budgets[item] + 1
-        band = diagonal // width
+        item, place = self.item[entry], self.place[entry]
+        band = (np.repeat(at, counts) - place) // (self.budgets[item] + 1)
         # A band and the next one overlap by half, so every run of k + 1 diagonals lies in one.
-        key = np.concatenate([item << 40 | band + (1 << 32), item << 40 | band - 1 + (1 << 32)])
-        keys, shared = np.unique(key, return_counts=True)
-        item = keys >> 40
-        enough = shared >= self.bounds[item]
-        for i, b in zip(item[enough].tolist(), ((keys[enough] & (1 << 40) - 1) - (1 << 32)).tolist()):
-            width = int(self.budgets[i]) + 1
-            yield i, b * width, (b + 2) * width - 1
+        return np.concatenate([item << 40 | band + (1 << 32), item << 40 | band - 1 + (1 << 32)]), np.concatenate([place, place])
 
     def align(self, item: int, signs: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
         """Fewest edits between the item and a passage in the band, with the passage's start and end."""

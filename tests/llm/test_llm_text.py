@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from spendscope.llm import bpe, chat, html_text
-from spendscope.llm.decontaminate import BenchmarkIndex
+from spendscope.llm.decontaminate import BenchmarkIndex, signs_of
 from spendscope.llm.words import shingles_of, words_of
 
 
@@ -101,3 +101,13 @@ def test_chat_pieces_read_back():
 def test_chat_events_fold_into_final_messages():
     log = [("delta", "assistant", "a"), ("delta", None, "b"), ("edit", None, "c"), ("delta", None, "d"), ("message", "user", None), ("regenerate", None, "e")]
     assert list(chat.fold(iter(log))) == [("assistant", "cd"), ("user", "e")]
+
+
+def test_long_white_space_beside_indented_code_is_no_passage():
+    code = "def area(width, height):\n" + " " * 40 + "return width * height  # in square metres"
+    index = BenchmarkIndex([(1, code), (2, "=" * 60)])
+    blank = " " * 300_000
+    assert list(index.regions(signs_of(blank))) == []
+    found = index.matches(blank + code + blank)
+    assert [(x["item_id"], x["start"], x["edits"]) for x in found] == [(1, 300_000, 0)]
+    assert {x["item_id"] for x in index.matches("=" * 500)} == {2}
