@@ -231,3 +231,10 @@ def test_pipeline_keeps_clean_documents_and_drops_leaks(spark, sf001):
     single = {x.doc_id for x in near_duplicates.near_duplicates(documents).groupBy("component_id").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").collect()}
     assert leaks and not kept & leaks
     assert len(good & single - leaks - kept) <= 0.02 * len(good)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, None), (3, None), (4, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(x.doc_id for x in kept.collect()) == [1, 3, 4]
