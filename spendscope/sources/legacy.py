@@ -34,7 +34,9 @@ def assemble_columns(narrow: Sequence[DataFrame], index: str = "x1") -> DataFram
     column supplied by more than one table is taken once, from its first
     table, so a repeated table cannot multiply rows or columns. All joins are
     on the same key, so after the first shuffle Spark reuses the hash
-    partitioning and each further table is shuffled once.
+    partitioning and each further table is shuffled once. The tables are as
+    long as the result, so they are merged and never sent whole to every task,
+    though a compressed table of one column can look small.
     """
     if not narrow:
         raise ValueError("no tables to assemble")
@@ -44,6 +46,6 @@ def assemble_columns(narrow: Sequence[DataFrame], index: str = "x1") -> DataFram
         new = [c for c in table.columns if c != index and c not in taken]
         if not new:
             continue
-        wide = wide.join(table.select(index, *new), index, "left")
+        wide = wide.join(table.select(index, *new).hint("merge"), index, "left")
         taken.update(new)
     return wide

@@ -10,6 +10,7 @@ import re
 import pytest
 
 from spendscope.plans import addressability, market, pool, summaries
+from spendscope.sources.legacy import assemble_columns
 
 
 def plan(df) -> str:
@@ -70,3 +71,10 @@ def test_trimmed_market_reads_actions_once(spark, sf001):
 def test_all_vehicle_spend_reads_actions_once(spark, sf001):
     text = plan(addressability.addressable_spend_all(spark, sf001))
     assert "contract_actions.parquet" not in text
+
+
+def test_narrow_tables_are_not_broadcast(spark):
+    """Each is as long as the result, however small its file is."""
+    narrow = [spark.range(9).selectExpr("id AS x1", f"id AS {name}") for name in "pqr"]
+    text = plan(assemble_columns(narrow, "x1"))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
