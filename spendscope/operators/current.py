@@ -4,23 +4,14 @@ An action is (agency_id, piid, modification_number). Its current version has
 the greatest ``last_modified_ts``, ties broken by the greatest ``record_id``;
 re-delivered copies are identical, so they collapse to one row.
 
-The reduction runs in two phases so that no action, and no group of
-re-delivered copies, ever lands whole in one task:
-
-1. the narrow columns (action key, last_modified_ts, record_id) are reduced
-   to the winning version per action; partial aggregation collapses a hot
-   action map-side, and only narrow rows are sorted;
-2. identical re-delivered copies collapse in a hash ``distinct``, which leaves
-   one row of them per task before the shuffle, and the rest is semi-joined to
-   the winners (AQE splits a skewed partition of this join).
-
-A ranking window over the full rows is about 1.4x faster when every action
-has few versions, but it sorts every row of an action in one task.
+Versions are ranked by a window that keeps the first one. Spark applies that
+limit before the shuffle as well, so of each action, and of each group of
+re-delivered copies, a task passes on one row at most, and rows move once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.schema import ACTION_COLUMNS, ACTION_KEY
@@ -35,22 +26,14 @@ def current_actions(actions: DataFrame, columns: list[str] | None = None) -> Dat
     ``columns`` limits the output to the columns a caller needs (the action
     key, ``last_modified_ts`` and ``record_id`` are always kept, so distinct
     rows stay distinct actions); the scan then reads only those columns.
+    Actions whose key, or whose newest version's time or id, is missing are left out.
     """
     wanted = ACTION_COLUMNS if columns is None else columns
     identity = [*ACTION_KEY, "last_modified_ts", "record_id"]
     columns = [*identity, *[c for c in wanted if c not in identity]] if columns is not None else wanted
-    newest = F.max(F.struct("last_modified_ts", "record_id")).alias("newest")
-    winners = (
-        actions.select(*ACTION_KEY, "last_modified_ts", "record_id")
-        .groupBy(*ACTION_KEY)
-        .agg(newest)
-        .select(*ACTION_KEY, "newest.last_modified_ts", "newest.record_id")
-    )
-    return (
-        actions.select(*columns)
-        .distinct()
-        .join(winners, [*ACTION_KEY, "last_modified_ts", "record_id"], "left_semi")
-    )
+    newest = Window.partitionBy(*ACTION_KEY).orderBy(F.desc("last_modified_ts"), F.desc("record_id"))
+    ranked = actions.select(*columns).withColumn("place", F.row_number().over(newest))
+    return ranked.where("place = 1").drop("place").dropna(subset=identity)
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:

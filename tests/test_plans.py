@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from spendscope.operators.current import current_actions
 from spendscope.plans import addressability, market, pool, summaries
+from spendscope.sources import read_actions
 from spendscope.sources.legacy import assemble_columns
 
 
@@ -60,7 +62,7 @@ def test_scans_do_not_grow_with_vehicles(spark, sf001):
 def test_trimmed_market_reads_actions_once(spark, sf001):
     """Market, year totals and vehicle sides all come from one checkpointed base aggregate."""
     from spendscope.operators import market as market_ops
-    from spendscope.sources import read_actions, read_inventory
+    from spendscope.sources import read_inventory
 
     df = market_ops.trimmed_market_report(read_actions(spark, sf001), read_inventory(spark, sf001))
     text = plan(df)
@@ -78,3 +80,9 @@ def test_narrow_tables_are_not_broadcast(spark):
     narrow = [spark.range(9).selectExpr("id AS x1", f"id AS {name}") for name in "pqr"]
     text = plan(assemble_columns(narrow, "x1"))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_current_versions_move_rows_once(spark, sf001):
+    text = plan(current_actions(read_actions(spark, sf001)))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) WindowGroupLimit", text, re.M)) == 2  # before the shuffle and after it
