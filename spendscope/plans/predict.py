@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators.current import current_actions
-from spendscope.sources import read_actions
+from spendscope.sources import job_dir, read_actions, write_table
 
 CATEGORICAL = [
     "vendor_duns",
@@ -83,9 +83,11 @@ def predict_business_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict small-business status for current actions with a missing size code.
 
     Trains on current versions whose size code is ``S`` or ``O`` and scores
-    the current versions whose code is NULL or empty.
+    the current versions whose code is NULL or empty. Training reads the rows
+    several times, so the current versions are found once and written.
     """
     features = size_features(current_actions(read_actions(spark, tables_dir), FEATURE_SOURCES))
+    features = write_table(features, f"{job_dir(spark, 'predict_business_size')}/features")
     model = fit_size_model(features)
     missing = features.where(F.col("size_code").isNull() | (F.col("size_code") == ""))
     return score(model, missing)

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from spendscope.operators.current import current_actions
-from spendscope.plans import addressability, market, pool, summaries
+from spendscope.plans import addressability, market, pool, predict, summaries
 from spendscope.sources import read_actions
 from spendscope.sources.legacy import assemble_columns
 
@@ -86,3 +86,8 @@ def test_current_versions_move_rows_once(spark, sf001):
     text = plan(current_actions(read_actions(spark, sf001)))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
     assert len(re.findall(r"^\(\d+\) WindowGroupLimit", text, re.M)) == 2  # before the shuffle and after it
+
+
+def test_size_prediction_finds_current_versions_once(spark, sf001):
+    text = plan(predict.predict_business_size(spark, sf001))
+    assert "contract_actions.parquet" not in text and "Exchange" not in text
