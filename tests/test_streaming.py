@@ -139,3 +139,11 @@ def test_text_file_stream_restarts_to_batch_result(spark, data_root, scratch):
     expected = duck_rows(duckdb_over(tables), expected_sql("ingest_extract_files"))
     problem = diff(spark_rows(got), expected)
     assert problem is None, problem
+
+
+def test_small_text_files_share_a_batch(spark, data_root, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    assert len(write_extract_files(os.path.join(data_root, "sf0.1", "extract_lines.parquet"), landing, None)) > 1
+    jobs.stream_ingest_extract_text(spark, landing, out_dir=out, max_bytes_per_trigger=64 << 20)
+    assert len(os.listdir(os.path.join(out, "quarantine"))) == 1
