@@ -75,6 +75,24 @@ def test_relatives_of_a_family_are_linked_as_by_brute_force(spark):
     assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(docs).collect()} == classes
 
 
+def test_documents_with_changes_of_their_own_do_not_meet(spark, scratch):
+    draw = random.Random(3)
+    leader = list(range(100))
+
+    def changed(i: int, n: int) -> list[int]:
+        return [*draw.sample(leader, len(leader) - n), *(1000 * i + k for k in range(n))]
+
+    sets = {0: leader, **{i: changed(i, 3) for i in range(1, 201)}, **{i: changed(i, 16) for i in range(201, 261)}}
+    sets[300] = [x for x in sets[201] if x != sets[201][0]]  # similar to 201 only
+    component = {i: 0 if i <= 200 else i for i in sets}
+    around = spark.createDataFrame([(0, 0, i, component[i]) for i in sets if i], "leader long, of_leader long, id long, component long")
+    rows = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    pairs = {(x.a, x.b) for x in near_duplicates._meeting(around, rows, 75, scratch).collect()}
+    similar = {(a, b) for a in sets for b in sets if 0 < a < b and component[a] != component[b] and 7 * len(set(sets[a]) & set(sets[b])) >= 3 * (len(sets[a]) + len(sets[b]))}
+    assert (201, 300) in similar <= pairs
+    assert len(pairs) < 1500  # of 14,000 across components
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = random.Random(2)
     rows = [(i, [draw.choice([-1.0, 0.0, 0.5, draw.gauss(0, 1)]) for _ in range(6)]) for i in range(300)]
