@@ -251,6 +251,14 @@ def test_pipeline_keeps_clean_documents_and_drops_leaks(spark, sf001):
     assert len(good & single - leaks - kept) <= 0.02 * len(good)
 
 
+def test_pipeline_stages_write_in_small_batches(spark, monkeypatch):
+    rows = []
+    monkeypatch.setattr(corpus_pipeline, "write_table", lambda df, path: rows.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))) or df)
+    docs = spark.createDataFrame([(1, "one two", "web", "en")], "doc_id long, text string, source string, lang string")
+    corpus_pipeline.encode_texts(spark, docs, "")
+    assert rows and max(rows) <= 1000
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark):
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, None), (3, None), (4, "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
