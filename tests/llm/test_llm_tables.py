@@ -259,6 +259,22 @@ def test_pipeline_stages_write_in_small_batches(spark, monkeypatch):
     assert rows and max(rows) <= 1000
 
 
+def python_steps(df) -> int:
+    """Steps of a plan that each run a Python process beside the others."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return sum(plan.count(x) for x in ("EvalPython", "MapInArrow", "MapInPandas"))
+
+
+def test_texts_are_read_by_one_python_process_a_task(spark, scratch, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string")
+    model = quality.QualityModel(np.zeros(1 << 20), 1.0, 0.0)
+    assert python_steps(docs.where(model.score(quality.text_indicators("text")) >= 0.3)) == 1
+    steps, write = [], near_duplicates.write_table
+    monkeypatch.setattr(near_duplicates, "write_table", lambda df, path: steps.append(python_steps(df)) or write(df, path))
+    sets = near_duplicates._sets_of(docs, docs.where("doc_id = 2").selectExpr("doc_id AS id"), f"{scratch}/sets")
+    assert [x.id for x in sets.collect()] == [2] and max(steps) == 1
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark):
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, None), (3, None), (4, "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
