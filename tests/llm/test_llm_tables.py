@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import random
 
 import numpy as np
@@ -208,6 +209,25 @@ def test_language_model_scores_repeated_rows_alike(spark):
     assert len(found) == 6 and len({(x.doc_id, round(x.score, 6)) for x in found}) == 3
 
 
+def test_language_model_counts_words_over_all_parts(spark, monkeypatch):
+    rows = [(i, f"red apple {'green' if i % 2 else 'pear'} w{i}", i % 5 == 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    facts = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+    whole = sorted(language_model.score_documents(docs, path).select(*facts).collect())
+    monkeypatch.setattr(language_model, "PART_CHARS", 50)
+    assert sorted(language_model.score_documents(docs, path).select(*facts).collect()) == whole
+
+
+def test_language_model_reads_one_part_at_a_time(spark, monkeypatch):
+    # A part holds millions of words, so several at once would take memory that grows with a file.
+    rows, write = [], language_model.write_table
+    monkeypatch.setattr(language_model, "write_table", lambda df, path: rows.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))) or write(df, path))
+    docs = spark.createDataFrame([(1, "red apple", False), (2, "red pear", True)], "doc_id long, text string, held_out boolean")
+    language_model.score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert rows and set(rows) == {1}
+
+
 def test_attention_learns_from_all_training_texts(spark):
     # Made-up texts: which word comes third depends on the first, and is seen only in texts far into the table.
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -228,6 +248,8 @@ def test_attention_foretells_every_subword():
     model.rows += draw.normal(size=model.rows.shape).astype(np.float32) * 0.3
     tokens, first = draw.integers(0, 300, (2, BLOCK)), np.array([True])
     odds = np.array([model.odds(tokens, first, np.array([5]), np.array([i]))[0] for i in range(300)])
+    sent = pickle.loads(pickle.dumps(model))
+    assert (sent.rows == model.rows).all() and (sent.branches.nodes == model.branches.nodes).all()
     assert odds[:120].sum() == pytest.approx(1, abs=1e-4) and odds[120:].sum() == pytest.approx(1, abs=1e-4)
     _, rows, slopes = model.gradients(tokens, first, np.arange(BLOCK), tokens[1])
     for k in range(0, len(rows), 7):
