@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, decontaminate, near_duplicates, quality
+from spendscope.llm import bpe, decontaminate, near_duplicates, quality, urls
 from spendscope.llm.jobs import GOOD_FROM, quality_model, tokenizer_definition
 from spendscope.llm.words import small_batches
-from spendscope.sources.storage import job_dir, write_table
+from spendscope.sources.storage import dense_files, job_dir, write_table
 from spendscope.sources.tables import read_parquet, table_path
 
 
 def written(rows: DataFrame) -> DataFrame:
     """A stage's result as a table, written with few whole texts at a time in Python's memory."""
-    with small_batches(rows.sparkSession):
+    with small_batches(rows.sparkSession), dense_files(rows.sparkSession):
         return write_table(rows, job_dir(rows.sparkSession, "corpus-pipeline"))
 
 
@@ -30,9 +30,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id, and of repeated rows one."""
+    """Of each group of near duplicates the document with the smallest id, and of repeated rows one.
+
+    Ids are looked up in small filters that every task has, so texts are not shuffled.
+    """
     found = write_table(near_duplicates.near_duplicates(docs), f"{job_dir(spark, 'near-duplicates')}/found")
-    kept = docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = urls.listed_keys(found.selectExpr("doc_id AS key"), found.where("NOT kept").selectExpr("doc_id AS key"))
+    kept = docs.where(F.col("doc_id").isNull() | ~dropped(F.col("doc_id").cast("bigint")))
     repeated = found.where("kept").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     if repeated.isEmpty():
         return written(kept)

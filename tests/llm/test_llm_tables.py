@@ -297,6 +297,16 @@ def test_texts_are_read_by_one_python_process_a_task(spark, scratch, monkeypatch
     assert [x.id for x in sets.collect()] == [2] and max(steps) == 1
 
 
+def test_pipeline_drops_near_duplicates_without_shuffling_texts(spark, monkeypatch):
+    plans, write = [], corpus_pipeline.written
+    monkeypatch.setattr(corpus_pipeline, "written", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or write(df))
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (3, "other"), (None, "no id"), (None, "no id")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
+    assert sorted(x.doc_id or 0 for x in kept.collect()) == [0, 0, 1, 3]
+    assert all(".zstd." in x for x in kept.inputFiles())
+    assert "Join" not in plans[0]
+
+
 def test_pipeline_keeps_one_of_repeated_rows(spark):
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, None), (3, None), (4, "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
