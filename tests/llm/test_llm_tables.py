@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import pickle
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spendscope.llm import chat, decontaminate, jobs, language_model, licenses, near_duplicates, quality, urls, vectors
+from spendscope.llm import bpe, chat, decontaminate, jobs, language_model, licenses, near_duplicates, quality, urls, vectors
 from spendscope.llm.attention import BLOCK, Attention, Branches
 
 
@@ -297,6 +298,18 @@ def test_texts_are_read_by_one_python_process_a_task(spark, scratch, monkeypatch
     assert [x.id for x in sets.collect()] == [2] and max(steps) == 1
 
 
+def test_token_digests_encode_and_decode_in_one_python_process(spark):
+    definition = jobs.tokenizer_definition()
+    texts = {1: "one two", 2: None, 3: "", 4: "Äpfel \U0001f34e  und\n"}
+    found = jobs.token_digests(spark.createDataFrame([*texts.items()], "doc_id long, text string"), definition)
+    assert python_steps(found) == 1
+    tokenizer = bpe.ByteBpe(definition)
+    for row in found.collect():
+        ids = tokenizer.encode(texts[row.doc_id] or "").tolist()
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), tokenizer.decode(ids))]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
+
+
 def test_pipeline_drops_near_duplicates_without_shuffling_texts(spark, monkeypatch):
     plans, write = [], corpus_pipeline.written
     monkeypatch.setattr(corpus_pipeline, "written", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or write(df))
